@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fixturecast.functions.probability import modal_scores, scoring_rate
+from fixturecast.session import cut_lineage
+from fixturecast.functions.probability import decisive_prob, modal_scores, scoring_rate
 
 BRACKET_SIZE = 32
 ROUND_NAMES = ["R32", "R16", "QF", "SF", "Final"]
@@ -34,15 +35,12 @@ def seeded_bracket(seeds: DataFrame, size: int = BRACKET_SIZE) -> DataFrame:
     )
 
 
-def favourite_bracket(bracket: DataFrame, decisive: DataFrame, strengths: DataFrame, size: int = BRACKET_SIZE) -> DataFrame:
+def favourite_bracket(bracket: DataFrame, forecasts: DataFrame, strengths: DataFrame, size: int = BRACKET_SIZE) -> DataFrame:
     """Advance the favourite (knockout win chance >= 0.5, home on a tie) through every round.
 
     Each round pairs slots 2k and 2k + 1 with one aggregate over the previous
     round, so the plan grows linearly with the number of rounds.
     """
-    probs = decisive.select(
-        "league_id", F.col("team_a").alias("home"), F.col("team_b").alias("away"), F.col("p_a_wins").alias("__p")
-    )
     sw = strengths.select("league_id", F.col("team").alias("__w"), F.col("attack").alias("__aw"), F.col("defense").alias("__dw"))
     sl = strengths.select("league_id", F.col("team").alias("__l"), F.col("attack").alias("__al"), F.col("defense").alias("__dl"))
     current = bracket.select("league_id", F.col("position").alias("slot"), "team")
@@ -54,7 +52,7 @@ def favourite_bracket(bracket: DataFrame, decisive: DataFrame, strengths: DataFr
             F.max(F.when(F.col("slot") % 2 == 0, F.col("team"))).alias("home"),
             F.max(F.when(F.col("slot") % 2 == 1, F.col("team"))).alias("away"),
         )
-        m = matches.join(probs, ["league_id", "home", "away"], "left").withColumn("__p", F.coalesce(F.col("__p"), F.lit(0.5)))
+        m = pair_win_probabilities(matches, forecasts).withColumnRenamed("p_win", "__p")
         home_wins = F.col("__p") >= 0.5
         m = m.withColumn("predicted_winner", F.when(home_wins, F.col("home")).otherwise(F.col("away")))
         m = m.withColumn("__w", F.col("predicted_winner")).withColumn("__l", F.when(home_wins, F.col("away")).otherwise(F.col("home")))
@@ -77,6 +75,7 @@ def favourite_bracket(bracket: DataFrame, decisive: DataFrame, strengths: DataFr
             shown.alias("score"),
             F.col("match").alias("__slot"),
         )
+        out = cut_lineage(out)
         rounds.append(out.drop("__slot"))
         current = out.select("league_id", F.col("__slot").alias("slot"), F.col("predicted_winner").alias("team"))
     result = rounds[0]
@@ -85,42 +84,53 @@ def favourite_bracket(bracket: DataFrame, decisive: DataFrame, strengths: DataFr
     return result
 
 
-def bracket_reach(bracket: DataFrame, decisive: DataFrame, size: int = BRACKET_SIZE) -> DataFrame:
-    """Exact probability that each team reaches each later round of a fixed bracket.
+def pair_win_probabilities(pairs: DataFrame, forecasts: DataFrame, a: str = "home", b: str = "away") -> DataFrame:
+    """Knockout win chance of side ``a`` for arbitrary (a, b) pairs, from the symmetric forecasts.
 
-    reach(next) of position p = reach(p) x sum over positions q in the opposite
-    half of p's current block of reach(q) x P(p beats q). Per league the win
-    matrix of the bracket (size x size, bounded) is gathered once; every round
-    is then a JVM array expression, with no per-round joins.
+    Pairs without a forecast in either order count as 1/3 each, so the chance of
+    (a, b) and of (b, a) always add up to 1.
     """
-    a = bracket.select("league_id", F.col("position").alias("__p"), F.col("team").alias("team_a"))
-    b = bracket.select("league_id", F.col("position").alias("__q"), F.col("team").alias("team_b"))
-    probs = decisive.select("league_id", "team_a", "team_b", "p_a_wins")
-    grid = a.join(b, "league_id").join(probs, ["league_id", "team_a", "team_b"], "left")
-    cell = F.when(F.col("__p") == F.col("__q"), F.lit(0.0)).otherwise(F.coalesce(F.col("p_a_wins"), F.lit(0.5)))
-    matrix = grid.groupBy("league_id").agg(
-        F.array_sort(F.collect_list(F.struct((F.col("__p") * size + F.col("__q")).alias("i"), cell.alias("v")))).alias("__m")
+    from fixturecast.operators.standings import pair_probabilities
+
+    probs = pair_probabilities(pairs, forecasts, a, b)
+    return probs.withColumn("p_win", decisive_prob(F.col("p_a"), F.col("p_draw"), F.col("p_b"))).drop(
+        "p_a", "p_draw", "p_b", "has_forecast"
     )
-    matrix = matrix.select("league_id", F.transform("__m", lambda s: s["v"]).alias("__m"))
-    reach = F.array_repeat(F.lit(1.0), size)
-    matrix = matrix.withColumn("__r0", reach)
-    positions = F.sequence(F.lit(0), F.lit(size - 1))
-    n_rounds = size.bit_length() - 1
-    for r in range(1, n_rounds + 1):
-        prev = F.col(f"__r{r - 1}")
-        shift = r - 1
 
-        def next_reach(p, prev=prev, shift=shift):
-            def add(acc, q):
-                opposite = F.shiftright(q, shift) == F.shiftright(p, shift).bitwiseXOR(F.lit(1))
-                term = F.element_at(prev, q + 1) * F.element_at(F.col("__m"), p * size + q + 1)
-                return acc + F.when(opposite, term).otherwise(F.lit(0.0))
 
-            return F.element_at(prev, p + 1) * F.aggregate(positions, F.lit(0.0), add)
+def bracket_reach(bracket: DataFrame, forecasts: DataFrame, size: int = BRACKET_SIZE) -> DataFrame:
+    """Exact probability that each team reaches each later round of a fixed bracket.
 
-        matrix = matrix.withColumn(f"__r{r}", F.transform(positions, next_reach))
-    cols = [F.col(f"__r{r}") for r in range(1, n_rounds + 1)]
+    reach(next) of position p = reach(p) x sum over positions q in the opposite
+    half of p's current block of reach(q) x P(p beats q). Round r is one
+    equi-join of the bracket with itself on (league_id, block of 2^r positions),
+    so a position meets only its 2^(r-1) possible opponents, then a sum per
+    position; the work per league is bounded by the bracket size.
+    """
+    current = bracket.select("league_id", "position", "team", F.lit(1.0).alias("reach"))
+    n_rounds = size.bit_length() - 1
     names = REACH_COLUMNS if size == BRACKET_SIZE else [f"reach_{r}" for r in range(1, n_rounds + 1)]
-    zipped = F.arrays_zip(positions.alias("position"), *[c.alias(n) for c, n in zip(cols, names)])
-    per_pos = matrix.select("league_id", F.inline(zipped))
-    return bracket.join(per_pos, ["league_id", "position"]).select("league_id", "team", "seed", *names)
+    out = bracket.select("league_id", "position", "team", "seed")
+    for r in range(n_rounds):
+        mine = current.select(
+            "league_id",
+            F.col("position"),
+            F.col("team").alias("home"),
+            F.col("reach").alias("reach_self"),
+            F.shiftright(F.col("position"), r).bitwiseXOR(F.lit(1)).alias("__half"),
+        )
+        theirs = current.select(
+            "league_id",
+            F.col("team").alias("away"),
+            F.col("reach").alias("reach_opp"),
+            F.shiftright(F.col("position"), r).alias("__half"),
+        )
+        meet = mine.join(theirs, ["league_id", "__half"])
+        meet = pair_win_probabilities(meet, forecasts)
+        nxt = meet.groupBy("league_id", "position", "home").agg(
+            (F.first("reach_self") * F.sum(F.col("reach_opp") * F.col("p_win"))).alias("reach")
+        )
+        # Each round reads the previous one twice; saving it keeps the plan linear.
+        current = cut_lineage(nxt.select("league_id", "position", F.col("home").alias("team"), "reach"))
+        out = out.join(current.select("league_id", "position", F.col("reach").alias(names[r])), ["league_id", "position"], "left")
+    return out.select("league_id", "team", "seed", *[F.coalesce(F.col(n), F.lit(0.0)).alias(n) for n in names])

@@ -187,3 +187,65 @@ def form_leaderboard(snapshot: DataFrame, k: int = 10) -> DataFrame:
         [F.desc("form"), F.desc("attack"), F.asc("defense"), F.asc("team")],
         ["team", "form", "attack", "defense"],
     )
+
+
+# Defaults of a team without contests, and of a pair that never met.
+NEW_TEAM = {"form": 0.5, "attack": 1.0, "defense": 1.0, "wc_experience": 0, "elo": 1500.0}
+NEW_PAIR_WINRATE = 0.5
+
+
+def fixture_features(pairs: DataFrame, snapshot: DataFrame, pair_state: DataFrame, attributes: DataFrame) -> DataFrame:
+    """The twelve model features of unplayed (home, away) pairs from the current state.
+
+    ``snapshot`` is team_snapshot, ``pair_state`` pair_snapshot and
+    ``attributes`` holds rank, value_log and strength of every team of the pairs.
+    Every input is keyed by (league_id, team), so each is one equi-join.
+    """
+
+    def side(prefix: str, name: str) -> DataFrame:
+        s = snapshot.select(
+            "league_id",
+            F.col("team").alias(name),
+            *[F.col(c).alias(f"{prefix}_{c}") for c in ["form", "attack", "defense", "wc_experience", "elo"]],
+        )
+        a = attributes.select(
+            "league_id",
+            F.col("team").alias(name),
+            *[F.col(c).alias(f"{prefix}_{c}") for c in ["rank", "value_log", "strength"]],
+        )
+        return s, a
+
+    hs, ha = side("h", "home")
+    as_, aa = side("a", "away")
+    h2h = pair_state.select(
+        "league_id", F.col("team").alias("home"), F.col("opponent").alias("away"), F.col("h2h_winrate").alias("__h2h")
+    )
+    j = (
+        pairs.select("league_id", "home", "away")
+        .join(hs, ["league_id", "home"], "left")
+        .join(ha, ["league_id", "home"], "left")
+        .join(as_, ["league_id", "away"], "left")
+        .join(aa, ["league_id", "away"], "left")
+        .join(h2h, ["league_id", "home", "away"], "left")
+    )
+
+    def v(prefix: str, c: str) -> Column:
+        return F.coalesce(F.col(f"{prefix}_{c}"), F.lit(NEW_TEAM[c]))
+
+    return j.select(
+        "league_id",
+        "home",
+        "away",
+        v("h", "form").cast("double").alias("home_form"),
+        v("a", "form").cast("double").alias("away_form"),
+        v("h", "attack").cast("double").alias("home_attack"),
+        v("a", "attack").cast("double").alias("away_attack"),
+        v("h", "defense").cast("double").alias("home_defense"),
+        v("a", "defense").cast("double").alias("away_defense"),
+        F.coalesce(F.col("__h2h"), F.lit(NEW_PAIR_WINRATE)).cast("double").alias("h2h_winrate"),
+        (F.col("a_rank") - F.col("h_rank")).cast("double").alias("rank_delta"),
+        (v("h", "wc_experience") - v("a", "wc_experience")).cast("int").alias("wc_exp_delta"),
+        (F.col("h_value_log") - F.col("a_value_log")).cast("double").alias("value_log_delta"),
+        (v("h", "elo") - v("a", "elo")).cast("double").alias("elo_delta"),
+        (F.col("h_strength") - F.col("a_strength")).cast("double").alias("confed_delta"),
+    )

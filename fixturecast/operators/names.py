@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fixturecast.functions.text import strip_ws, with_name_key
-from fixturecast.operators.sizing import checked_broadcast
 
 
 def distinct_names(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -36,7 +35,7 @@ def alias_keys(aliases: DataFrame) -> DataFrame:
 def resolve_names(raw_names: DataFrame, aliases: DataFrame) -> DataFrame:
     """Map each ``raw_name`` to its canonical team: alias by match key, else the trimmed spelling."""
     keyed = with_name_key(raw_names.select("raw_name"), "raw_name")
-    lookup = checked_broadcast(alias_keys(aliases))
+    lookup = alias_keys(aliases)
     return keyed.join(lookup, "name_key", "left").select(
         "raw_name", F.coalesce(F.col("canonical"), strip_ws(F.col("raw_name"))).alias("team")
     )
@@ -53,7 +52,7 @@ def resolve_columns(df: DataFrame, cols: list[str], aliases: DataFrame) -> DataF
     The name map is built from the distinct spellings of ``df`` and broadcast
     when its size is proven small; otherwise the joins shuffle.
     """
-    name_map = checked_broadcast(resolve_team_aliases(df, cols, aliases))
+    name_map = resolve_team_aliases(df, cols, aliases)
     out = df
     for c in cols:
         m = name_map.select(F.col("raw_name").alias(f"__raw_{c}"), F.col("team").alias(f"__team_{c}"))
@@ -69,5 +68,5 @@ def team_name_variants(results: DataFrame, aliases: DataFrame) -> DataFrame:
         results.select("league_id", F.col("away_team").alias("raw_name"))
     )
     uses = cells.filter(F.col("raw_name").isNotNull()).groupBy("league_id", "raw_name").agg(F.count("*").alias("uses"))
-    name_map = checked_broadcast(resolve_team_aliases(results, ["home_team", "away_team"], aliases))
+    name_map = resolve_team_aliases(results, ["home_team", "away_team"], aliases)
     return uses.join(name_map, "raw_name").select("league_id", "team", "raw_name", "uses")

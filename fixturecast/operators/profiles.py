@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fixturecast.operators.names import resolve_columns
-from fixturecast.operators.sizing import checked_broadcast
 
 DEFAULT_RANK = 50.0
 DEFAULT_ZONE_STRENGTH = 0.62
@@ -90,7 +89,7 @@ def zone_strengths(zone_members: DataFrame, strengths: DataFrame, default: float
 
 def attach_zone_strength(teams: DataFrame, zone_members: DataFrame, strengths: DataFrame, default: float = DEFAULT_ZONE_STRENGTH) -> DataFrame:
     """Each (league_id, team) with its zone (null if unknown) and the zone's strength, else the default."""
-    lookup = checked_broadcast(zone_strengths(zone_members, strengths, default))
+    lookup = zone_strengths(zone_members, strengths, default)
     joined = teams.join(lookup, "team", "left")
     return joined.select("league_id", "team", "zone", F.coalesce(F.col("strength"), F.lit(default)).alias("strength"))
 

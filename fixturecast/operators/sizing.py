@@ -1,22 +1,24 @@
-"""Size-checked broadcast of dimension tables."""
+"""Join strategy for dimension tables.
 
-from __future__ import annotations
+Joins to lookups and derived name maps carry no broadcast hints. Spark broadcasts
+a side statically when its scanned size is under
+``spark.sql.autoBroadcastJoinThreshold``; otherwise adaptive execution measures
+the side's shuffle output at run time and turns the join into a broadcast hash
+join only when that measured size is under
+``spark.sql.adaptive.autoBroadcastJoinThreshold``. A side that turns out large
+keeps the sort-merge join. The size check therefore always happens, on the real
+data, and costs no extra job.
+"""
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from __future__ import annotations
 
-# Largest dimension, in rows, that is ever broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+from pyspark.sql import SparkSession
 
+# Largest measured side, in bytes, that adaptive execution may broadcast.
+ADAPTIVE_BROADCAST_BYTES = 64 * 1024 * 1024
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it proves to hold at most ``max_rows`` rows.
 
-    The table is persisted first, so the size check and the join that follows
-    read it once. A larger table is returned as is and joins by shuffle.
-    """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def join_settings(spark: SparkSession) -> None:
+    """Set the runtime broadcast threshold of adaptive execution where the session leaves it unset."""
+    if spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) in (None, ""):
+        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", str(ADAPTIVE_BROADCAST_BYTES))

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fixturecast.operators import brackets, cleaning, features, names, pairs, profiles, ratings, runs, standings, training
+from fixturecast.operators import brackets, cleaning, features, models, names, pairs, profiles, ratings, runs, standings, training
 from fixturecast.plans.pipeline import Pipeline
+from fixturecast.session import new_run_dir
 
 
 # --- cleaning and names ---------------------------------------------------- #
@@ -230,12 +231,12 @@ def seeded_bracket(spark: SparkSession, root: str) -> DataFrame:
 
 def favourite_bracket(spark: SparkSession, root: str) -> DataFrame:
     p = Pipeline(spark, root)
-    return brackets.favourite_bracket(p.bracket, p.decisive, p.strengths)
+    return brackets.favourite_bracket(p.bracket, p.tables.pair_forecasts, p.strengths)
 
 
 def bracket_reach(spark: SparkSession, root: str) -> DataFrame:
     p = Pipeline(spark, root)
-    return brackets.bracket_reach(p.bracket, p.decisive)
+    return brackets.bracket_reach(p.bracket, p.tables.pair_forecasts)
 
 
 # --- tournament runs ------------------------------------------------------------ #
@@ -249,3 +250,70 @@ def finish_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def win_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return runs.win_leaderboard(runs.stage_funnel(Pipeline(spark, root).tables.tournament_runs))
+
+
+# --- outcome model ---------------------------------------------------------------- #
+def fixture_features(spark: SparkSession, root: str) -> DataFrame:
+    return Pipeline(spark, root).fixture_features
+
+
+def walk_forward_folds(spark: SparkSession, root: str) -> DataFrame:
+    return models.walk_forward_folds(Pipeline(spark, root).training)
+
+
+def fit_outcome_classifier(spark: SparkSession, root: str, spec: models.BoostingSpec = models.BoostingSpec()) -> DataFrame:
+    """In-sample probabilities of one weighted boosted fit on all training rows."""
+    train = Pipeline(spark, root).weighted.persist()
+    model = models.fit_boosted(train, spec)
+    return model.predict(train).select("match_id", "p_home", "p_draw", "p_away")
+
+
+def calibrated_classifier(spark: SparkSession, root: str, spec: models.BoostingSpec = models.BoostingSpec()) -> DataFrame:
+    """In-sample probabilities of the calibrated, fold-averaged model on all training rows."""
+    train = Pipeline(spark, root).weighted.persist()
+    model = models.fit_calibrated(train, spec)
+    return model.predict(train).select("match_id", "p_home", "p_draw", "p_away")
+
+
+def feature_importance(spark: SparkSession, root: str, spec: models.BoostingSpec = models.BoostingSpec()) -> DataFrame:
+    train = Pipeline(spark, root).weighted.persist()
+    return models.feature_importance(models.fit_boosted(train, spec), spark)
+
+
+def _final_model(p: Pipeline, spec: models.BoostingSpec) -> models.CalibratedOutcomeModel:
+    return models.fit_calibrated(p.weighted.persist(), spec)
+
+
+def predict_outcomes(spark: SparkSession, root: str, spec: models.BoostingSpec = models.BoostingSpec()) -> DataFrame:
+    """Every unplayed pair of the groups scored by the final model fitted on all training rows."""
+    p = Pipeline(spark, root)
+    model = _final_model(p, spec)
+    return model.predict(p.fixture_features).select("league_id", "home", "away", "p_home", "p_draw", "p_away")
+
+
+def save_and_load_model(spark: SparkSession, root: str, spec: models.BoostingSpec = models.BoostingSpec()) -> DataFrame:
+    """Predictions of the final model after a save to the work folder and a load back."""
+    p = Pipeline(spark, root)
+    path = new_run_dir(spark, "outcome-model")
+    _final_model(p, spec).save(path)
+    loaded = models.CalibratedOutcomeModel.load(spark, path)
+    return loaded.predict(p.fixture_features).select("league_id", "home", "away", "p_home", "p_draw", "p_away")
+
+
+def walk_forward_backtest(spark: SparkSession, root: str, spec: models.BoostingSpec = models.BoostingSpec()) -> DataFrame:
+    report = models.walk_forward_backtest(Pipeline(spark, root).training.persist(), spec)
+    return report.select("year", "test_rows", "log_loss")
+
+
+def train_and_backtest(spark: SparkSession, root: str, spec: models.BoostingSpec = models.BoostingSpec()) -> DataFrame:
+    """Backtest report, then the final model and its importances written to the work folder."""
+    p = Pipeline(spark, root)
+    train = p.training.persist()
+    report = models.walk_forward_backtest(train, spec).persist()
+    report.count()
+    out = new_run_dir(spark, "train-and-backtest")
+    final = models.fit_calibrated(p.weighted.persist(), spec)
+    final.save(f"{out}/model")
+    models.feature_importance(models.fit_boosted(p.weighted, spec), spark).write.mode("overwrite").parquet(f"{out}/importance")
+    report.write.mode("overwrite").parquet(f"{out}/backtest")
+    return report

@@ -12,6 +12,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from fixturecast.operators import brackets, cleaning, draws, features, pairs, profiles, ratings, standings, training
+from fixturecast.operators.sizing import join_settings
+from fixturecast.session import cut_lineage
 from fixturecast.tables import Tables
 
 
@@ -20,6 +22,7 @@ class Pipeline:
 
     def __init__(self, spark: SparkSession, root: str, min_year: int = training.MIN_YEAR, edition: int = 2026):
         self.spark = spark
+        join_settings(spark)
         self.tables = Tables(spark, root)
         self.min_year = min_year
         self.edition = edition
@@ -96,7 +99,8 @@ class Pipeline:
 
     @cached_property
     def groups(self) -> DataFrame:
-        return draws.build_groups(self.resolved_slots, self.validity, self.snake)
+        # Small (48 rows per league) and read by every later step: saved once.
+        return cut_lineage(draws.build_groups(self.resolved_slots, self.validity, self.snake))
 
     @cached_property
     def fixtures(self) -> DataFrame:
@@ -106,6 +110,18 @@ class Pipeline:
     def pairs(self) -> DataFrame:
         return draws.all_pairs(self.groups)
 
+    @cached_property
+    def pair_state(self) -> DataFrame:
+        return features.pair_snapshot(self.appearances)
+
+    @cached_property
+    def fixture_features(self) -> DataFrame:
+        entrants = self.groups.filter(self.groups.team.isNotNull()).select("league_id", "team").distinct()
+        attrs = profiles.team_attributes(
+            entrants, self.latest_profiles, self.tables.zone_members, self.tables.zone_strengths
+        )
+        return features.fixture_features(self.pairs, self.snapshot, self.pair_state, attrs)
+
     # --- forecasts ------------------------------------------------------- #
     @cached_property
     def symmetric(self) -> DataFrame:
@@ -129,4 +145,4 @@ class Pipeline:
 
     @cached_property
     def bracket(self) -> DataFrame:
-        return brackets.seeded_bracket(self.seeds)
+        return cut_lineage(brackets.seeded_bracket(self.seeds))

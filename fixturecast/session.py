@@ -32,21 +32,32 @@ def local_session(cores: int = 8, partitions: int | None = None, app: str = "fix
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Taken from ``spark.checkpoint.dir``. Only a local session without one gets a
-    fresh temporary folder (as in tests); a cluster session must name a shared one.
+    Taken from the context's checkpoint folder, else from ``spark.checkpoint.dir``.
+    Only a local session without either gets a fresh temporary folder (as in
+    tests); a cluster session must name a folder every executor can reach.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    path = tempfile.mkdtemp(prefix="fixturecast-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+        if not (sc.master or "").startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        configured = tempfile.mkdtemp(prefix="fixturecast-")
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir().rstrip("/")
+
+
+def cut_lineage(df):
+    """Materialise ``df`` as a reliable checkpoint in the work folder and return the saved copy.
+
+    Used where a small derived table is read many times (groups, brackets,
+    round-by-round plans), so later stages read files instead of re-running, and
+    a lost executor costs a re-read, not a recomputation of the whole history.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
