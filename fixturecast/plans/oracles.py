@@ -1,7 +1,40 @@
 """DuckDB SQL stating the result of the jobs that plain SQL can express.
 
-Each query reads the input tables as views named after them and returns the
-job's columns. Tests run both sides on the same folder and compare the rows.
+Each statement lives in a ``.sql`` file beside the operator module it checks.
+Statements read the input tables as views named after them; those that read the
+view ``contests`` get the cleaning statement prepended as a common table
+expression. Tests run both sides on the same folder and compare the rows.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).resolve().parent.parent / "operators"
+
+# Statements that read the cleaned contests rather than the raw feed.
+ON_CONTESTS = {
+    "match_outcomes",
+    "contest_appearances",
+    "group_standings",
+    "pair_snapshot",
+    "attach_zone_strength",
+    "forecast_log_loss",
+}
+
+
+def statement(name: str) -> str:
+    """The SQL of one job, self-contained."""
+    body = (SQL_DIR / f"{name}.sql").read_text()
+    if name in ON_CONTESTS:
+        contests = (SQL_DIR / "clean_results.sql").read_text()
+        lines = [line for line in body.splitlines() if not line.startswith("--")]
+        rest = "\n".join(lines).lstrip()
+        if rest.upper().startswith("WITH "):
+            rest = "," + rest[4:]
+        return f"WITH contests AS (\n{contests}\n)\n{rest}"
+    return body
+
+
+def names() -> list[str]:
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
