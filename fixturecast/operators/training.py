@@ -162,3 +162,24 @@ def feature_quantiles(train: DataFrame, accuracy: int = 10000) -> DataFrame:
     agg = longf.groupBy("column_name").agg(F.percentile_approx("value", qs, accuracy).alias("__v"))
     pairs = F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("__v").alias("value"))
     return agg.select("column_name", F.inline(pairs)).select("column_name", F.col("q").cast("double"), "value")
+
+
+def restated_contests(stored: DataFrame, current: DataFrame, tol: float = 1e-9) -> DataFrame:
+    """Contests whose stored pre-contest features differ from the current ones.
+
+    ``stored`` holds the features as first emitted, ``current`` the features
+    after late results were applied in date order; both have the training
+    columns. One row per changed contest: its keys, the names of the changed
+    features and the largest absolute change.
+    """
+    old = stored.select("match_id", *[F.col(c).alias(f"old_{c}") for c in FEATURES])
+    joined = current.select("match_id", "league_id", "date", "home_team", "away_team", *FEATURES).join(old, "match_id")
+    diffs = [F.abs(F.col(c) - F.col(f"old_{c}")).cast("double") for c in FEATURES]
+    changed = F.filter(
+        F.array(*[F.when(d > F.lit(tol), F.lit(c)) for c, d in zip(FEATURES, diffs)]), lambda x: x.isNotNull()
+    )
+    out = joined.select(
+        "match_id", "league_id", "date", "home_team", "away_team",
+        changed.alias("changed_features"), F.greatest(*diffs).alias("max_change"),
+    )
+    return out.filter(F.size("changed_features") > 0)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fixturecast.operators import brackets, cleaning, features, models, names, pairs, profiles, ratings, runs, standings, training
 from fixturecast.plans.pipeline import Pipeline
-from fixturecast.session import new_run_dir
+from fixturecast.session import new_run_dir, store
 
 
 # --- cleaning and names ---------------------------------------------------- #
@@ -209,8 +209,7 @@ def group_fixtures(spark: SparkSession, root: str) -> DataFrame:
 
 # --- tournament forecast ------------------------------------------------------- #
 def fixture_predictions(spark: SparkSession, root: str) -> DataFrame:
-    p = Pipeline(spark, root)
-    return standings.fixture_predictions(p.fixtures, p.tables.pair_forecasts, p.strengths)
+    return Pipeline(spark, root).fixture_table
 
 
 def expected_standings(spark: SparkSession, root: str) -> DataFrame:
@@ -230,13 +229,11 @@ def seeded_bracket(spark: SparkSession, root: str) -> DataFrame:
 
 
 def favourite_bracket(spark: SparkSession, root: str) -> DataFrame:
-    p = Pipeline(spark, root)
-    return brackets.favourite_bracket(p.bracket, p.tables.pair_forecasts, p.strengths)
+    return Pipeline(spark, root).favourites
 
 
 def bracket_reach(spark: SparkSession, root: str) -> DataFrame:
-    p = Pipeline(spark, root)
-    return brackets.bracket_reach(p.bracket, p.tables.pair_forecasts)
+    return Pipeline(spark, root).reach
 
 
 # --- tournament runs ------------------------------------------------------------ #
@@ -263,25 +260,25 @@ def walk_forward_folds(spark: SparkSession, root: str) -> DataFrame:
 
 def fit_outcome_classifier(spark: SparkSession, root: str, spec: models.BoostingSpec = models.BoostingSpec()) -> DataFrame:
     """In-sample probabilities of one weighted boosted fit on all training rows."""
-    train = Pipeline(spark, root).weighted.persist()
+    train = Pipeline(spark, root).weighted
     model = models.fit_boosted(train, spec)
     return model.predict(train).select("match_id", "p_home", "p_draw", "p_away")
 
 
 def calibrated_classifier(spark: SparkSession, root: str, spec: models.BoostingSpec = models.BoostingSpec()) -> DataFrame:
     """In-sample probabilities of the calibrated, fold-averaged model on all training rows."""
-    train = Pipeline(spark, root).weighted.persist()
+    train = Pipeline(spark, root).weighted
     model = models.fit_calibrated(train, spec)
     return model.predict(train).select("match_id", "p_home", "p_draw", "p_away")
 
 
 def feature_importance(spark: SparkSession, root: str, spec: models.BoostingSpec = models.BoostingSpec()) -> DataFrame:
-    train = Pipeline(spark, root).weighted.persist()
+    train = Pipeline(spark, root).weighted
     return models.feature_importance(models.fit_boosted(train, spec), spark)
 
 
 def _final_model(p: Pipeline, spec: models.BoostingSpec) -> models.CalibratedOutcomeModel:
-    return models.fit_calibrated(p.weighted.persist(), spec)
+    return models.fit_calibrated(p.weighted, spec)
 
 
 def predict_outcomes(spark: SparkSession, root: str, spec: models.BoostingSpec = models.BoostingSpec()) -> DataFrame:
@@ -301,19 +298,74 @@ def save_and_load_model(spark: SparkSession, root: str, spec: models.BoostingSpe
 
 
 def walk_forward_backtest(spark: SparkSession, root: str, spec: models.BoostingSpec = models.BoostingSpec()) -> DataFrame:
-    report = models.walk_forward_backtest(Pipeline(spark, root).training.persist(), spec)
+    report = models.walk_forward_backtest(Pipeline(spark, root).training, spec)
     return report.select("year", "test_rows", "log_loss")
 
 
 def train_and_backtest(spark: SparkSession, root: str, spec: models.BoostingSpec = models.BoostingSpec()) -> DataFrame:
     """Backtest report, then the final model and its importances written to the work folder."""
     p = Pipeline(spark, root)
-    train = p.training.persist()
+    train = p.training
     report = models.walk_forward_backtest(train, spec).persist()
     report.count()
     out = new_run_dir(spark, "train-and-backtest")
-    final = models.fit_calibrated(p.weighted.persist(), spec)
+    final = models.fit_calibrated(p.weighted, spec)
     final.save(f"{out}/model")
     models.feature_importance(models.fit_boosted(p.weighted, spec), spark).write.mode("overwrite").parquet(f"{out}/importance")
     report.write.mode("overwrite").parquet(f"{out}/backtest")
     return report
+
+
+# --- whole forecast and exports ------------------------------------------------------ #
+def forecast_tournament(spark: SparkSession, root: str, spec: models.BoostingSpec = models.BoostingSpec()) -> DataFrame:
+    """Raw results, profiles and draw to a per-team forecast, with the model's own pair forecasts.
+
+    The calibrated model is fitted on the training set and scores every pair of
+    entrants; those forecasts then drive fixture predictions, expected tables,
+    the favourite bracket and reach probabilities, each written to the run
+    folder. The returned table has one row per group entry: its expected table
+    line, its seed (null when it does not qualify) and its reach of each round.
+    """
+    p = Pipeline(spark, root)
+    model = models.fit_calibrated(p.weighted, spec)
+    scored = model.predict(p.fixture_features).select("league_id", "home", "away", "p_home", "p_draw", "p_away")
+    p.pair_forecasts = store(scored, f"{p.run_dir}/pair_forecasts", ["league_id"])
+    out = f"{p.run_dir}/forecast"
+    p.fixture_table.write.mode("overwrite").partitionBy("league_id").parquet(f"{out}/fixture_predictions")
+    p.favourites.write.mode("overwrite").partitionBy("league_id").parquet(f"{out}/favourite_bracket")
+    expected = store(p.expected, f"{out}/expected_standings", ["league_id"])
+    reach = store(p.reach, f"{out}/bracket_reach", ["league_id"])
+    reach_cols = [c for c in reach.columns if c.startswith("reach_")]
+    table = expected.join(reach, ["league_id", "team"], "left")
+    return table.select(
+        "league_id", "grp", "team", "pos", "w", "d", "l", "gf", "ga", "gd", "pts", "finish", "seed",
+        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in reach_cols],
+    )
+
+
+def export_forecast_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Write fixture predictions, favourite bracket and stage funnel as headed CSV partitioned by league.
+
+    Returns what was written: per table and league, the rows in the files and the table's folder.
+    """
+    p = Pipeline(spark, root)
+    out = f"{p.run_dir}/export"
+    tables = {
+        "fixture_predictions": p.fixture_table,
+        "favourite_bracket": p.favourites,
+        "stage_funnel": runs.stage_funnel(p.tables.tournament_runs),
+    }
+    written = []
+    for name, df in tables.items():
+        path = f"{out}/{name}"
+        df.write.mode("overwrite").partitionBy("league_id").option("header", True).csv(path)
+        back = spark.read.option("header", True).csv(path)
+        written.append(
+            back.groupBy(F.col("league_id").cast("long").alias("league_id"))
+            .agg(F.count("*").alias("rows"))
+            .select(F.lit(name).alias("table"), "league_id", "rows", F.lit(path).alias("path"))
+        )
+    result = written[0]
+    for extra in written[1:]:
+        result = result.unionByName(extra)
+    return result

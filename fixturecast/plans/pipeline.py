@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fixturecast.operators import brackets, cleaning, draws, features, pairs, profiles, ratings, standings, training
 from fixturecast.operators.sizing import join_settings
-from fixturecast.session import cut_lineage
+from fixturecast.session import cut_lineage, new_run_dir, store
 from fixturecast.tables import Tables
 
 
@@ -22,15 +22,31 @@ class Pipeline:
 
     def __init__(self, spark: SparkSession, root: str, min_year: int = training.MIN_YEAR, edition: int = 2026):
         self.spark = spark
+        self.pair_forecasts: DataFrame | None = None
         join_settings(spark)
         self.tables = Tables(spark, root)
         self.min_year = min_year
         self.edition = edition
 
     # --- results --------------------------------------------------------- #
+    @cached_property
+    def run_dir(self) -> str:
+        """This run's own folder below the shared work folder."""
+        return new_run_dir(self.spark, "pipeline")
+
     @cached_property
     def contests(self) -> DataFrame:
-        return cleaning.clean_results(self.tables.match_results, self.tables.team_aliases)
+        """The clean contests, written once per run partitioned by league and read back.
+
+        Appearances, ratings and attributes all read them; the stored copy keeps
+        the de-duplication shuffle and the name resolution from running again
+        for each reader. The rows that failed cleaning are written beside them.
+        """
+        raw = self.tables.match_results
+        cleaning.quarantine(raw).write.mode("overwrite").parquet(f"{self.run_dir}/quarantine")
+        plan = cleaning.clean_results(raw, self.tables.team_aliases)
+        stored = store(plan, f"{self.run_dir}/contests", ["league_id"])
+        return stored.select(*cleaning.CONTEST_COLUMNS)
 
     @cached_property
     def appearances(self) -> DataFrame:
@@ -59,8 +75,10 @@ class Pipeline:
 
     @cached_property
     def attributes(self) -> DataFrame:
-        return profiles.team_attributes(
-            self.teams_played, self.latest_profiles, self.tables.zone_members, self.tables.zone_strengths
+        return cut_lineage(
+            profiles.team_attributes(
+                self.teams_played, self.latest_profiles, self.tables.zone_members, self.tables.zone_strengths
+            )
         )
 
     @cached_property
@@ -70,11 +88,14 @@ class Pipeline:
     # --- training -------------------------------------------------------- #
     @cached_property
     def training(self) -> DataFrame:
-        return training.training_set(self.contests, self.attributes, self.min_year)
+        """The training set, stored once: model fits read it many times."""
+        plan = training.training_set(self.contests, self.attributes, self.min_year)
+        return store(plan, f"{self.run_dir}/training")
 
     @cached_property
     def weighted(self) -> DataFrame:
-        return training.with_sample_weight(self.training)
+        """Training rows weighted at their latest date, stored so every fit reads plain files."""
+        return store(training.with_sample_weight(self.training), f"{self.run_dir}/weighted")
 
     # --- draw and groups ------------------------------------------------- #
     @cached_property
@@ -123,9 +144,14 @@ class Pipeline:
         return features.fixture_features(self.pairs, self.snapshot, self.pair_state, attrs)
 
     # --- forecasts ------------------------------------------------------- #
+    @property
+    def forecasts(self) -> DataFrame:
+        """Pair forecasts: the model's when set on the pipeline, else the supplied table."""
+        return self.pair_forecasts if self.pair_forecasts is not None else self.tables.pair_forecasts
+
     @cached_property
     def symmetric(self) -> DataFrame:
-        return pairs.symmetric_probabilities(self.tables.pair_forecasts)
+        return pairs.symmetric_probabilities(self.forecasts)
 
     @cached_property
     def decisive(self) -> DataFrame:
@@ -133,7 +159,7 @@ class Pipeline:
 
     @cached_property
     def expected(self) -> DataFrame:
-        return standings.expected_standings(self.groups, self.fixtures, self.tables.pair_forecasts, self.strengths)
+        return standings.expected_standings(self.groups, self.fixtures, self.forecasts, self.strengths)
 
     @cached_property
     def qualifiers(self) -> DataFrame:
@@ -146,3 +172,15 @@ class Pipeline:
     @cached_property
     def bracket(self) -> DataFrame:
         return cut_lineage(brackets.seeded_bracket(self.seeds))
+
+    @cached_property
+    def fixture_table(self) -> DataFrame:
+        return standings.fixture_predictions(self.fixtures, self.forecasts, self.strengths)
+
+    @cached_property
+    def favourites(self) -> DataFrame:
+        return brackets.favourite_bracket(self.bracket, self.forecasts, self.strengths)
+
+    @cached_property
+    def reach(self) -> DataFrame:
+        return brackets.bracket_reach(self.bracket, self.forecasts)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,9 +60,18 @@ def cut_lineage(df):
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the work folder for one run of one job."""
-    base = work_dir(spark)
-    path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A fresh sub-folder name below the work folder for one run of one job (writers create it)."""
+    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def store(df, path: str, partition_by: list[str] | None = None):
+    """Write ``df`` as Parquet to ``path`` (a folder this run created) and return the table read back.
+
+    A stored table is read by every later step instead of re-running its plan,
+    and survives the loss of the executors that computed it.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path)
