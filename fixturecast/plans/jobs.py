@@ -16,7 +16,10 @@ from fixturecast.session import new_run_dir, store
 
 # --- cleaning and names ---------------------------------------------------- #
 def clean_results(spark: SparkSession, root: str) -> DataFrame:
-    return Pipeline(spark, root).contests
+    """The contests table, written partitioned by league, with the rows that failed cleaning written beside it."""
+    p = Pipeline(spark, root)
+    cleaning.quarantine(p.tables.match_results).write.mode("overwrite").parquet(f"{p.run_dir}/quarantine")
+    return p.contests
 
 
 def team_name_key(spark: SparkSession, root: str) -> DataFrame:

@@ -40,11 +40,9 @@ class Pipeline:
 
         Appearances, ratings and attributes all read them; the stored copy keeps
         the de-duplication shuffle and the name resolution from running again
-        for each reader. The rows that failed cleaning are written beside them.
+        for each reader.
         """
-        raw = self.tables.match_results
-        cleaning.quarantine(raw).write.mode("overwrite").parquet(f"{self.run_dir}/quarantine")
-        plan = cleaning.clean_results(raw, self.tables.team_aliases)
+        plan = cleaning.clean_results(self.tables.match_results, self.tables.team_aliases)
         stored = store(plan, f"{self.run_dir}/contests", ["league_id"])
         return stored.select(*cleaning.CONTEST_COLUMNS)
 
