@@ -19,9 +19,9 @@ def parse_date(col: Column) -> Column:
 
 def parse_score(col: Column) -> Column:
     """A score cell read as a number and truncated toward zero; null when absent, not numeric or not finite."""
-    num = strip_ws(col).try_cast("double")
-    finite = num.isNotNull() & ~F.isnan(num) & (F.abs(num) != F.lit(float("inf")))
-    return F.when(finite, F.when(num >= 0, F.floor(num)).otherwise(F.ceil(num)).cast("int"))
+    # A double-to-int cast truncates toward zero; as a try_cast it is null for
+    # NaN, the infinities and values beyond the int range.
+    return strip_ws(col).try_cast("double").try_cast("int")
 
 
 def score_is_bad(col: Column) -> Column:

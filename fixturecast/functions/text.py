@@ -9,16 +9,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Leading and trailing white space, Unicode-aware (tabs and no-break spaces included).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The characters Python's str.strip removes: ASCII white space, the information
+# separators, next line, no-break spaces and the Unicode space separators.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 # Everything that is not a Unicode letter or number.
 _NOT_ALNUM = r"[^\p{L}\p{N}]"
 _ASCII_ONLY = r"^[\x00-\x7F]*$"
 
 
 def strip_ws(col: Column) -> Column:
-    """Remove leading and trailing white space, as Python's ``str.strip`` does (Spark's ``trim`` keeps tabs)."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    """Remove leading and trailing white space, as Python's ``str.strip`` does (Spark's ``trim`` keeps tabs).
+
+    ``btrim`` with an explicit character set is a plain scan, with no regular expression.
+    """
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def ascii_name_key(col: Column) -> Column:

@@ -71,11 +71,14 @@ def latest_delivery(rows: DataFrame, key: str = "match_id", order: str = "ingest
 
 def clean_results(raw: DataFrame, aliases: DataFrame, min_date: str = MIN_DATE) -> DataFrame:
     """Clean contests: one row per surviving match_id, canonical names, modern era only."""
-    kept = parse_results(raw, min_date).filter(F.col("reason").isNull()).drop("reason", "ingested_at")
-    # Repeated deliveries of a match are copies of one row, so a key-only hash
-    # aggregate (partial, map-side) collapses them without sorting.
-    once = kept.distinct()
-    resolved = resolve_columns(once, ["home_team", "away_team"], aliases)
+    kept = parse_results(raw, min_date).filter(F.col("reason").isNull()).drop("reason")
+    # Repeated deliveries of a match collapse to the one delivered last: an
+    # aggregate on the single match_id key, partially combined before the shuffle.
+    once = latest_delivery(kept).drop("ingested_at")
+    # Spellings come straight from the two raw name columns (a pruned scan), a
+    # superset of those that survive cleaning.
+    vocabulary = raw.select("home_team", "away_team")
+    resolved = resolve_columns(once, ["home_team", "away_team"], aliases, vocabulary)
     return resolved.select(*CONTEST_COLUMNS)
 
 

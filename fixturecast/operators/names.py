@@ -46,13 +46,14 @@ def resolve_team_aliases(df: DataFrame, cols: list[str], aliases: DataFrame) ->
     return resolve_names(distinct_names(df, cols), aliases)
 
 
-def resolve_columns(df: DataFrame, cols: list[str], aliases: DataFrame) -> DataFrame:
+def resolve_columns(df: DataFrame, cols: list[str], aliases: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
     """Replace each name column of ``df`` by its resolved team; nulls stay null.
 
-    The name map is built from the distinct spellings of ``df`` and broadcast
-    when its size is proven small; otherwise the joins shuffle.
+    The name map is built from the distinct spellings of ``vocabulary`` (default
+    ``df``; pass the raw table to key names without re-running ``df``'s plan).
+    It is small, so adaptive execution broadcasts it after measuring it.
     """
-    name_map = resolve_team_aliases(df, cols, aliases)
+    name_map = resolve_team_aliases(vocabulary if vocabulary is not None else df, cols, aliases)
     out = df
     for c in cols:
         m = name_map.select(F.col("raw_name").alias(f"__raw_{c}"), F.col("team").alias(f"__team_{c}"))
