@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 GRID = 9  # scores 0..8 per side
 RATE_MIN, RATE_MAX = 0.2, 4.5
@@ -35,35 +40,62 @@ def scoring_rate(attack: Column, opponent_defense: Column) -> Column:
     return clip_rate((attack + opponent_defense) / 2.0)
 
 
-def score_cells(rate_home: Column, rate_away: Column) -> Column:
-    """The 9 x 9 independent-Poisson score grid as an array of (p, -h, -a) structs.
+SCORE_FIELDS = ("score_any", "score_home", "score_draw", "score_away")
+# Score shown when the allowed cells carry no probability mass.
+SCORE_FALLBACK = {"score_any": "0-0", "score_home": "1-0", "score_draw": "0-0", "score_away": "0-1"}
+
+
+def _modal_grid(rate_home: pd.Series, rate_away: pd.Series) -> pd.DataFrame:
+    """Modal scores of a batch of rate pairs, with the whole 9 x 9 grid of every row as one numpy array.
 
-    Probabilities are rounded to 12 places so that exact ties stay ties; the
-    negated goals make ``array_max`` prefer fewer home goals, then fewer away goals.
+    Cells are ordered home goals first, so ``argmax``'s first maximum is the
+    fewest home goals, then the fewest away goals.
     """
+    goals = np.arange(GRID)
+    fact = np.array([math.factorial(int(g)) for g in goals], dtype=float)
+    rh = rate_home.to_numpy(dtype=float)[:, None]
+    ra = rate_away.to_numpy(dtype=float)[:, None]
+    ph = np.exp(-rh) * rh**goals / fact
+    pa = np.exp(-ra) * ra**goals / fact
+    n = len(rh)
+    grid = np.round(ph[:, :, None] * pa[:, None, :], 12).reshape(n, GRID * GRID)
+    home = np.repeat(goals, GRID)
+    away = np.tile(goals, GRID)
+    labels = np.array([f"{h}-{a}" for h, a in zip(home, away)], dtype=object)
+    masks = {
+        "score_any": np.ones(GRID * GRID, dtype=bool),
+        "score_home": home > away,
+        "score_draw": home == away,
+        "score_away": home < away,
+    }
+    out = {}
+    rows = np.arange(n)
+    for name in SCORE_FIELDS:
+        allowed = np.where(masks[name][None, :], grid, -1.0)
+        idx = allowed.argmax(axis=1)
+        best = allowed[rows, idx]
+        out[name] = np.where(best > 0, labels[idx], SCORE_FALLBACK[name])
+    return pd.DataFrame(out)
 
-    def cell(i: Column) -> Column:
-        h = F.floor(i / GRID).cast("int")
-        a = (i % GRID).cast("int")
-        ph = F.exp(-rate_home) * F.pow(rate_home, h) / F.factorial(h)
-        pa = F.exp(-rate_away) * F.pow(rate_away, a) / F.factorial(a)
-        return F.struct(F.round(ph * pa, 12).alias("p"), (-h).alias("nh"), (-a).alias("na"))
 
-    return F.transform(F.sequence(F.lit(0), F.lit(GRID * GRID - 1)), cell)
+_modal_udf = F.pandas_udf(_modal_grid, T.StructType([T.StructField(f, T.StringType()) for f in SCORE_FIELDS]))
 
 
-def _best(cells: Column, keep, fallback: str) -> Column:
-    best = F.array_max(F.filter(cells, keep))
-    label = F.concat((-best["nh"]).cast("string"), F.lit("-"), (-best["na"]).cast("string"))
-    return F.when(best.isNull() | (best["p"] <= 0), F.lit(fallback)).otherwise(label)
+def with_modal_scores(df: DataFrame, rate_home: str, rate_away: str) -> DataFrame:
+    """Add ``__scores``: the modal 'h-a' score overall and per outcome of two Poisson rate columns.
 
+    Goals are independent Poisson over 0..8 per side; cell probabilities are
+    rounded to 12 places so exact ties stay ties. The grid is evaluated in Arrow
+    batches with numpy (81 cells per row); the rest of the plan stays in the JVM.
+    """
+    return df.withColumn("__scores", _modal_udf(F.col(rate_home), F.col(rate_away)))
 
-def modal_scores(rate_home: Column, rate_away: Column) -> dict[str, Column]:
-    """Most probable 'h-a' score overall and given a home win, a draw or an away win."""
-    cells = score_cells(rate_home, rate_away)
-    return {
-        "score_any": _best(cells, lambda c: F.lit(True), "0-0"),
-        "score_home": _best(cells, lambda c: c["nh"] < c["na"], "1-0"),
-        "score_draw": _best(cells, lambda c: c["nh"] == c["na"], "0-0"),
-        "score_away": _best(cells, lambda c: c["nh"] > c["na"], "0-1"),
-    }
+
+def modal_scores() -> dict[str, Column]:
+    """The four modal scores, read from the ``__scores`` column."""
+    return {name: F.col("__scores").getField(name) for name in SCORE_FIELDS}
+
+
+def finish_status(finish: Column) -> Column:
+    """Display status of a group finish: 1 and 2 qualified, 3 play-off, 4 out."""
+    return F.when(finish <= 2, "qualified").when(finish == 3, "play-off").when(finish == 4, "out")

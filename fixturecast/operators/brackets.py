@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fixturecast.session import cut_lineage
-from fixturecast.functions.probability import decisive_prob, modal_scores, scoring_rate
+from fixturecast.functions.probability import decisive_prob, modal_scores, scoring_rate, with_modal_scores
 
 BRACKET_SIZE = 32
 ROUND_NAMES = ["R32", "R16", "QF", "SF", "Final"]
@@ -60,7 +60,8 @@ def favourite_bracket(bracket: DataFrame, forecasts: DataFrame, strengths: DataF
         one = F.lit(1.0)
         rate_w = scoring_rate(F.coalesce(F.col("__aw"), one), F.coalesce(F.col("__dl"), one))
         rate_l = scoring_rate(F.coalesce(F.col("__al"), one), F.coalesce(F.col("__dw"), one))
-        win_score = modal_scores(rate_w, rate_l)["score_home"]
+        m = with_modal_scores(m.withColumn("__rw", rate_w).withColumn("__rl", rate_l), "__rw", "__rl")
+        win_score = modal_scores()["score_home"]
         goals = F.split(win_score, "-")
         shown = F.when(home_wins, win_score).otherwise(F.concat(goals[1], F.lit("-"), goals[0]))
         out = m.select(

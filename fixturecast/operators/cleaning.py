@@ -7,7 +7,7 @@ match collapse to one row, the latest delivered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fixturecast.functions import importance as imp
@@ -92,15 +92,24 @@ def quarantine(raw: DataFrame, min_date: str = MIN_DATE) -> DataFrame:
 
 
 def results_quality_report(raw: DataFrame, min_date: str = MIN_DATE) -> DataFrame:
-    """Raw rows per league and cleaning outcome: repeat, a drop reason, or kept."""
-    first = Window.partitionBy("match_id").orderBy("ingested_at")
-    parsed = parse_results(raw, min_date).withColumn("__n", F.row_number().over(first))
-    outcome = F.when(F.col("__n") > 1, "repeat").otherwise(F.coalesce(F.col("reason"), F.lit("kept")))
-    return (
-        parsed.select("league_id", outcome.alias("outcome"))
-        .groupBy("league_id", "outcome")
-        .agg(F.count("*").alias("rows"))
+    """Raw rows per league and cleaning outcome: repeat, a drop reason, or kept.
+
+    Deliveries of one match_id are copies, so the first delivery's outcome is
+    the match's outcome and every later delivery is a repeat. One aggregate per
+    match_id (combined map-side) gives both counts without sorting the feed.
+    """
+    parsed = parse_results(raw, min_date).select(
+        "match_id", "league_id", "ingested_at", F.coalesce(F.col("reason"), F.lit("kept")).alias("outcome")
+    )
+    first = F.struct("league_id", "outcome")
+    per_match = parsed.groupBy("match_id").agg(
+        F.count("*").alias("__n"), F.min_by(first, F.col("ingested_at")).alias("__first")
+    )
+    firsts = per_match.select(F.col("__first.league_id").alias("league_id"), F.col("__first.outcome").alias("outcome"), F.lit(1).cast("long").alias("__c"))
+    repeats = per_match.filter(F.col("__n") > 1).select(
+        F.col("__first.league_id").alias("league_id"), F.lit("repeat").alias("outcome"), (F.col("__n") - 1).alias("__c")
     )
+    return firsts.unionByName(repeats).groupBy("league_id", "outcome").agg(F.sum("__c").alias("rows"))
 
 
 def match_outcomes(contests: DataFrame) -> DataFrame:

@@ -6,7 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fixturecast.functions.probability import DEFAULT_STRENGTH, band, decisive_prob, modal_scores, percent_label, scoring_rate
+from fixturecast.functions.probability import (
+    DEFAULT_STRENGTH,
+    band,
+    decisive_prob,
+    modal_scores,
+    percent_label,
+    scoring_rate,
+    with_modal_scores,
+)
 
 THIRD = 1.0 / 3.0
 LOSS_EPS = 1e-15
@@ -87,8 +95,8 @@ def scoring_rates(pairs: DataFrame, strengths: DataFrame, home: str = "home", aw
 
 def modal_scorelines(rates: DataFrame) -> DataFrame:
     """Most probable score of each pair overall and per outcome, from its scoring rates."""
-    scores = modal_scores(F.col("rate_home"), F.col("rate_away"))
-    return rates.select("league_id", "home", "away", *[c.alias(name) for name, c in scores.items()])
+    scores = modal_scores()
+    return with_modal_scores(rates, "rate_home", "rate_away").select("league_id", "home", "away", *[c.alias(name) for name, c in scores.items()])
 
 
 def forecast_log_loss(contests: DataFrame, forecasts: DataFrame) -> DataFrame:

@@ -137,13 +137,13 @@ def fixture_predictions(fixtures: DataFrame, forecasts: DataFrame, strengths: Da
     The score is the most probable scoreline given that outcome, so it never
     contradicts it; ties between outcomes go home, draw, away.
     """
-    from fixturecast.functions.probability import modal_scores
+    from fixturecast.functions.probability import modal_scores, with_modal_scores
 
     probs = pair_probabilities(fixtures, forecasts)
-    rated = fixture_rates(probs, strengths)
+    rated = with_modal_scores(fixture_rates(probs, strengths), "rate_home", "rate_away")
     pa, pd_, pb = F.col("p_a"), F.col("p_draw"), F.col("p_b")
     likely = F.when((pa >= pd_) & (pa >= pb), "Home Win").when(pd_ >= pb, "Draw").otherwise("Away Win")
-    scores = modal_scores(F.col("rate_home"), F.col("rate_away"))
+    scores = modal_scores()
     score = (
         F.when(F.col("most_likely") == "Home Win", scores["score_home"])
         .when(F.col("most_likely") == "Draw", scores["score_draw"])

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixturecast.operators import brackets, cleaning, features, models, names, pairs, profiles, ratings, runs, standings, training
+from fixturecast.functions.probability import finish_status
 from fixturecast.plans.pipeline import Pipeline
 from fixturecast.session import new_run_dir, store
 
@@ -341,7 +342,8 @@ def forecast_tournament(spark: SparkSession, root: str, spec: models.BoostingSpe
     reach_cols = [c for c in reach.columns if c.startswith("reach_")]
     table = expected.join(reach, ["league_id", "team"], "left")
     return table.select(
-        "league_id", "grp", "team", "pos", "w", "d", "l", "gf", "ga", "gd", "pts", "finish", "seed",
+        "league_id", "grp", "team", "pos", "w", "d", "l", "gf", "ga", "gd", "pts", "finish",
+        finish_status(F.col("finish")).alias("status"), "seed",
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in reach_cols],
     )
 

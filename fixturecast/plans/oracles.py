@@ -12,28 +12,35 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "operators"
 
-# Statements that read the cleaned contests rather than the raw feed.
-ON_CONTESTS = {
-    "match_outcomes",
-    "contest_appearances",
-    "group_standings",
-    "pair_snapshot",
-    "attach_zone_strength",
-    "forecast_log_loss",
+# Derived views some statements read, each defined by the statement of its own job.
+VIEWS = {"contests": "clean_results", "latest": "latest_team_profiles"}
+
+# The derived views each statement reads.
+READS = {
+    "match_outcomes": ["contests"],
+    "contest_appearances": ["contests"],
+    "group_standings": ["contests"],
+    "pair_snapshot": ["contests"],
+    "attach_zone_strength": ["contests"],
+    "forecast_log_loss": ["contests"],
+    "attach_rank": ["contests", "latest"],
+    "attach_squad_value": ["contests", "latest"],
+    "rank_candidates": ["latest"],
 }
 
 
 def statement(name: str) -> str:
-    """The SQL of one job, self-contained."""
+    """The SQL of one job, self-contained: the views it reads are prepended as common table expressions."""
     body = (SQL_DIR / f"{name}.sql").read_text()
-    if name in ON_CONTESTS:
-        contests = (SQL_DIR / "clean_results.sql").read_text()
-        lines = [line for line in body.splitlines() if not line.startswith("--")]
-        rest = "\n".join(lines).lstrip()
-        if rest.upper().startswith("WITH "):
-            rest = "," + rest[4:]
-        return f"WITH contests AS (\n{contests}\n)\n{rest}"
-    return body
+    views = READS.get(name, [])
+    if not views:
+        return body
+    lines = [line for line in body.splitlines() if not line.startswith("--")]
+    rest = "\n".join(lines).lstrip()
+    if rest.upper().startswith("WITH "):
+        rest = "," + rest[4:]
+    ctes = ",\n".join(f"{v} AS (\n{(SQL_DIR / (VIEWS[v] + '.sql')).read_text()}\n)" for v in views)
+    return f"WITH {ctes}\n{rest}"
 
 
 def names() -> list[str]:

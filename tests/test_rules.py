@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fixturecast.functions import importance as imp
 from fixturecast.functions.outcomes import parse_date, parse_score
-from fixturecast.functions.probability import band, decisive_prob, modal_scores, percent_label
+from fixturecast.functions.probability import band, decisive_prob, modal_scores, percent_label, with_modal_scores
 from fixturecast.functions.text import python_name_key, with_name_key
 from fixturecast.operators import brackets, draws, pairs, profiles, runs
 from fixturecast.operators.cleaning import contest_appearances
@@ -97,8 +97,8 @@ def test_symmetric_probabilities_example(spark):
 
 def test_modal_scoreline_examples(spark):
     df = spark.createDataFrame([(1.0, 1.0), (2.5, 0.8)], "h double, a double")
-    cols = modal_scores(F.col("h"), F.col("a"))
-    rows = df.select(*[c.alias(n) for n, c in cols.items()]).collect()
+    cols = modal_scores()
+    rows = with_modal_scores(df, "h", "a").select(*[c.alias(n) for n, c in cols.items()]).collect()
     assert [rows[0][k] for k in ["score_any", "score_home", "score_draw", "score_away"]] == ["0-0", "1-0", "0-0", "0-1"]
     assert [rows[1][k] for k in ["score_any", "score_home", "score_draw", "score_away"]] == ["2-0", "2-0", "1-1", "0-1"]
 
