@@ -138,21 +138,75 @@ def _long_form(df: DataFrame, cols: list[str]) -> DataFrame:
     )
 
 
+def exact_quantiles(values: DataFrame, qs: list[float], accuracy: int = 100_000) -> DataFrame:
+    """Exact quantiles by linear interpolation at position q x (n - 1), per ``column_name``.
+
+    Two passes, with no group gathered in one task: ``percentile_approx`` first
+    brackets each target rank (its rank error is at most n / accuracy), then one
+    pass counts the values below each bracket and collects only the values
+    inside it, a share of about 6 / accuracy of n. The exact order statistics
+    are read from that sorted bracket. Input: (column_name, value), no nulls.
+    """
+    eps = 3.0 / accuracy
+    lows = [max(q - eps, 0.0) for q in qs]
+    highs = [min(q + eps, 1.0) for q in qs]
+    stats = values.groupBy("column_name").agg(
+        F.count("*").alias("n"),
+        F.percentile_approx("value", lows, accuracy).alias("__lo"),
+        F.percentile_approx("value", highs, accuracy).alias("__hi"),
+        F.min("value").alias("__min"),
+        F.max("value").alias("__max"),
+    )
+    brackets = stats.select(
+        "column_name",
+        "n",
+        F.inline(
+            F.arrays_zip(
+                F.array(*[F.lit(q) for q in qs]).alias("q"),
+                F.col("__lo").alias("lo"),
+                F.col("__hi").alias("hi"),
+            )
+        ),
+    )
+    # lo/hi at the extremes are the true min/max, so every target rank is inside its bracket.
+    brackets = brackets.join(stats.select("column_name", "__min", "__max"), "column_name")
+    brackets = brackets.select(
+        "column_name", "n", "q",
+        F.when(F.col("q") - eps <= 0, F.col("__min")).otherwise(F.col("lo")).alias("lo"),
+        F.when(F.col("q") + eps >= 1, F.col("__max")).otherwise(F.col("hi")).alias("hi"),
+    )
+    # One row per (column, quantile): a few dozen rows, broadcast to the value scan.
+    j = values.join(F.broadcast(brackets), "column_name")
+    inside = (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))
+    picked = j.groupBy("column_name", "q", "n").agg(
+        F.count_if(F.col("value") < F.col("lo")).alias("below"),
+        F.array_sort(F.collect_list(F.when(inside, F.col("value")))).alias("window"),
+    )
+    pos = F.col("q") * (F.col("n") - 1)
+    lo_rank = F.floor(pos).cast("long")
+    hi_rank = F.ceil(pos).cast("long")
+    v_lo = F.element_at("window", (lo_rank - F.col("below") + 1).cast("int"))
+    v_hi = F.element_at("window", (hi_rank - F.col("below") + 1).cast("int"))
+    frac = pos - F.floor(pos)
+    return picked.select("column_name", "q", (v_lo + (v_hi - v_lo) * frac).alias("value"))
+
+
 def training_profile(weighted: DataFrame) -> DataFrame:
     """Per feature and the weight: n, mean, sample std, min, exact quartiles, max."""
     cols = FEATURES + ["weight"]
     longf = _long_form(weighted, cols).filter(F.col("value").isNotNull())
     v = F.col("value")
-    return longf.groupBy("column_name").agg(
+    moments = longf.groupBy("column_name").agg(
         F.count(v).alias("n"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"),
-        F.percentile(v, 0.25).alias("p25"),
-        F.percentile(v, 0.5).alias("p50"),
-        F.percentile(v, 0.75).alias("p75"),
         F.max(v).alias("max"),
     )
+    quarts = exact_quantiles(longf, [0.25, 0.5, 0.75])
+    wide = quarts.groupBy("column_name").pivot("q", [0.25, 0.5, 0.75]).agg(F.first("value"))
+    wide = wide.toDF("column_name", "p25", "p50", "p75")
+    return moments.join(wide, "column_name").select("column_name", "n", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def feature_quantiles(train: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -145,3 +145,19 @@ def test_favourite_bracket_and_groups_shape(spark, medium):
         assert r["predicted_winner"] in (r["home"], r["away"])
         assert math.isclose(r["p_home_win"] + r["p_away_win"], 1.0, abs_tol=2e-4)
     assert set(counts.values()) == {31}
+
+
+def test_training_profile_matches_numpy(spark, small):
+    import numpy as np
+
+    from fixturecast.operators.training import FEATURES, training_profile
+
+    weighted = Pipeline(spark, small).weighted
+    table = weighted.select(*FEATURES, "weight").toPandas()
+    for r in training_profile(weighted).collect():
+        vals = table[r["column_name"]].dropna().to_numpy(dtype=float)
+        assert r["n"] == len(vals)
+        assert r["mean"] == pytest.approx(vals.mean(), abs=1e-9)
+        assert r["std"] == pytest.approx(vals.std(ddof=1), abs=1e-9)
+        for q, col in [(0.25, "p25"), (0.5, "p50"), (0.75, "p75")]:
+            assert r[col] == pytest.approx(np.quantile(vals, q), abs=1e-12), (r["column_name"], col)
