@@ -18,7 +18,6 @@ WHITESPACE = (
 )
 # Everything that is not a Unicode letter or number.
 _NOT_ALNUM = r"[^\p{L}\p{N}]"
-_ASCII_ONLY = r"^[\x00-\x7F]*$"
 
 
 def strip_ws(col: Column) -> Column:
@@ -51,12 +50,8 @@ def _unicode_name_key(names: pd.Series) -> pd.Series:
 def with_name_key(names: DataFrame, col: str, out: str = "name_key") -> DataFrame:
     """Add the match key of ``col`` to a table of (ideally distinct) names.
 
-    ASCII names are keyed with JVM built-ins. Spark has no Unicode normalisation
-    function, so only the non-ASCII rows go through an Arrow-batched pandas UDF;
-    callers pass distinct names so the Python work scales with the vocabulary,
-    not with the fact rows.
+    Spark has no Unicode normalisation function, so the key is computed by an
+    Arrow-batched pandas UDF. Callers pass distinct spellings, so the Python
+    work scales with the vocabulary of team names, never with the fact rows.
     """
-    is_ascii = F.col(col).rlike(_ASCII_ONLY)
-    ascii_rows = names.filter(is_ascii).withColumn(out, ascii_name_key(F.col(col)))
-    other_rows = names.filter(~is_ascii).withColumn(out, _unicode_name_key(F.col(col)))
-    return ascii_rows.unionByName(other_rows)
+    return names.withColumn(out, _unicode_name_key(F.col(col)))
