@@ -2,8 +2,9 @@
 
 Both jobs read the folder as a file stream and process each micro-batch with
 ``foreachBatch``. Progress lives in the query's checkpoint folder, and every
-write of a micro-batch is keyed by its batch id, so a batch that is replayed
-after a restart overwrites its own output instead of adding to it.
+write of a micro-batch goes to a fresh attempt folder that is committed under
+the batch id, so a batch replayed after a restart is either skipped (already
+committed) or replaces an attempt that was never committed and never read.
 
 - ``ingest_results`` merges each micro-batch into a ContestStore, so the stored
   contests equal the clean table of everything read so far.
@@ -16,6 +17,8 @@ after a restart overwrites its own output instead of adding to it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -61,9 +64,20 @@ class FeatureSink:
         self.spark = spark
         self.path = path.rstrip("/")
 
+    def committed(self, batch_id: int) -> bool:
+        try:
+            commits = self.spark.read.parquet(f"{self.path}/commits")
+        except AnalysisException:
+            return False
+        return commits.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+
     def write(self, batch_id: int, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").partitionBy("league_id").parquet(f"{self.path}/emitted/batch_id={batch_id}")
-        self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(
+        """Write one micro-batch's emissions in a fresh attempt folder, then commit that attempt."""
+        if self.committed(batch_id):
+            return
+        attempt = uuid.uuid4().hex[:12]
+        rows.write.partitionBy("league_id").parquet(f"{self.path}/emitted/batch_id={batch_id}/attempt={attempt}")
+        self.spark.createDataFrame([(attempt,)], "attempt string").write.parquet(
             f"{self.path}/commits/batch_id={batch_id}"
         )
 
@@ -73,7 +87,7 @@ class FeatureSink:
             commits = self.spark.read.parquet(f"{self.path}/commits")
         except AnalysisException:
             raise ValueError("nothing emitted yet") from None
-        live = emitted.join(F.broadcast(commits.select("batch_id").distinct()), "batch_id", "left_semi")
+        live = emitted.join(F.broadcast(commits.select("batch_id", "attempt")), ["batch_id", "attempt"], "left_semi")
         payload = [c for c in training.TRAINING_COLUMNS if c != "match_id"]
         picked = live.groupBy("match_id").agg(F.max_by(F.struct(*payload), F.col("batch_id")).alias("__row"))
         return picked.select("match_id", *[F.col(f"__row.{c}").alias(c) for c in payload])
@@ -97,7 +111,9 @@ def stream_features(
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.merge(batch_id, readers.conform(batch, "match_results"), aliases)
         try:
-            segment = spark.read.parquet(f"{store.path}/segments/batch_id={batch_id}")
+            segment = store.segments().filter(F.col("batch_id") == batch_id)
+            if segment.limit(1).count() == 0:
+                return
         except AnalysisException:
             return
         first = segment.groupBy("league_id").agg(F.min("date").alias("__from"))
