@@ -43,7 +43,11 @@ class Pipeline:
         for each reader.
         """
         plan = cleaning.clean_results(self.tables.match_results, self.tables.team_aliases)
-        stored = store(plan, f"{self.run_dir}/contests", ["league_id"])
+        # Range partitions on (league, date) give each writer task a contiguous slice, so the
+        # folder holds about one file per task rather than one per task and league, and the
+        # hot league is split across tasks by date instead of landing in one.
+        clustered = plan.repartitionByRange("league_id", "date").sortWithinPartitions("league_id", "date", "match_id")
+        stored = store(clustered, f"{self.run_dir}/contests", ["league_id"])
         return stored.select(*cleaning.CONTEST_COLUMNS)
 
     @cached_property
