@@ -163,3 +163,25 @@ def elo_leaderboard(snapshot: DataFrame, k: int = 10) -> DataFrame:
     return top_per_league(
         snapshot, k, [F.desc("elo"), F.asc("team")], ["team", "elo", "matches", "last_date"]
     )
+
+
+def elo_calibration(elo: DataFrame, contests: DataFrame, bins: int = 10) -> DataFrame:
+    """Per league and bin of the home side's pre-contest Elo expectancy: contests, mean expectancy and mean result.
+
+    The expectancy is ``1 / (1 + 10^((Ra - Rh) / 400))`` from the ratings before
+    the contest; the result is 1, 0.5 or 0 for a home win, draw or loss. A
+    well-scaled rating has mean result close to mean expectancy in every bin.
+    """
+    hs, as_ = F.col("home_score"), F.col("away_score")
+    scored = elo.select("match_id", "home_elo_before", "away_elo_before").join(
+        contests.select("match_id", "league_id", result_score(hs, as_).alias("result")), "match_id"
+    )
+    expect = F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (F.col("away_elo_before") - F.col("home_elo_before")) / 400.0))
+    binned = scored.withColumn("expectancy", expect).withColumn(
+        "bin", F.least(F.floor(F.col("expectancy") * bins), F.lit(bins - 1)).cast("int")
+    )
+    return binned.groupBy("league_id", "bin").agg(
+        F.count("*").alias("contests"),
+        F.avg("expectancy").alias("mean_expectancy"),
+        F.avg("result").alias("mean_result"),
+    )

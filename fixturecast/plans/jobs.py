@@ -107,6 +107,11 @@ def pair_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return features.pair_snapshot(Pipeline(spark, root).appearances)
 
 
+def elo_calibration(spark: SparkSession, root: str) -> DataFrame:
+    p = Pipeline(spark, root)
+    return ratings.elo_calibration(p.elo, p.contests)
+
+
 def year_end_ratings(spark: SparkSession, root: str) -> DataFrame:
     return ratings.year_end_ratings(Pipeline(spark, root).elo)
 

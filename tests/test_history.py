@@ -161,3 +161,23 @@ def test_training_profile_matches_numpy(spark, small):
         assert r["std"] == pytest.approx(vals.std(ddof=1), abs=1e-9)
         for q, col in [(0.25, "p25"), (0.5, "p50"), (0.75, "p75")]:
             assert r[col] == pytest.approx(np.quantile(vals, q), abs=1e-12), (r["column_name"], col)
+
+
+def test_elo_calibration_matches_replay(spark, small, replayed):
+    contests, expected, _ = replayed
+    bins = defaultdict(lambda: [0, 0.0, 0.0])
+    for c in contests:
+        e = expected[c["match_id"]]
+        x = 1 / (1 + 10 ** ((e["away_elo_before"] - e["home_elo_before"]) / 400))
+        s = 1.0 if c["home_score"] > c["away_score"] else 0.5 if c["home_score"] == c["away_score"] else 0.0
+        b = bins[(c["league_id"], min(int(math.floor(x * 10)), 9))]
+        b[0] += 1
+        b[1] += x
+        b[2] += s
+    rows = jobs.elo_calibration(spark, small).collect()
+    assert len(rows) == len(bins)
+    for r in rows:
+        n, sx, ss = bins[(r["league_id"], r["bin"])]
+        assert r["contests"] == n
+        assert r["mean_expectancy"] == pytest.approx(sx / n, abs=1e-9)
+        assert r["mean_result"] == pytest.approx(ss / n, abs=1e-12)
