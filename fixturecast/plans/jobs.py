@@ -43,11 +43,11 @@ def results_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def contest_appearances(spark: SparkSession, root: str) -> DataFrame:
-    return Pipeline(spark, root).appearances.drop("side_ord")
+    return Pipeline(spark, root, store_contests=False).appearances.drop("side_ord")
 
 
 def match_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.match_outcomes(Pipeline(spark, root).contests)
+    return cleaning.match_outcomes(Pipeline(spark, root, store_contests=False).contests)
 
 
 def tournament_importance(spark: SparkSession, root: str) -> DataFrame:
@@ -60,17 +60,17 @@ def latest_team_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attach_rank(spark: SparkSession, root: str) -> DataFrame:
-    p = Pipeline(spark, root)
+    p = Pipeline(spark, root, store_contests=False)
     return profiles.attach_rank(p.teams_played, p.latest_profiles)
 
 
 def attach_squad_value(spark: SparkSession, root: str) -> DataFrame:
-    p = Pipeline(spark, root)
+    p = Pipeline(spark, root, store_contests=False)
     return profiles.attach_squad_value(p.teams_played, p.latest_profiles)
 
 
 def attach_zone_strength(spark: SparkSession, root: str) -> DataFrame:
-    p = Pipeline(spark, root)
+    p = Pipeline(spark, root, store_contests=False)
     return profiles.attach_zone_strength(p.teams_played, p.tables.zone_members, p.tables.zone_strengths)
 
 
@@ -80,23 +80,23 @@ def rank_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 # --- point-in-time features -------------------------------------------------- #
 def team_form(spark: SparkSession, root: str) -> DataFrame:
-    return features.team_form(Pipeline(spark, root).appearances)
+    return features.team_form(Pipeline(spark, root, store_contests=False).appearances)
 
 
 def attack_defense(spark: SparkSession, root: str) -> DataFrame:
-    return features.attack_defense(Pipeline(spark, root).appearances)
+    return features.attack_defense(Pipeline(spark, root, store_contests=False).appearances)
 
 
 def head_to_head(spark: SparkSession, root: str) -> DataFrame:
-    return features.head_to_head_table(Pipeline(spark, root).appearances)
+    return features.head_to_head_table(Pipeline(spark, root, store_contests=False).appearances)
 
 
 def finals_experience(spark: SparkSession, root: str) -> DataFrame:
-    return features.finals_experience(Pipeline(spark, root).appearances)
+    return features.finals_experience(Pipeline(spark, root, store_contests=False).appearances)
 
 
 def elo_ratings(spark: SparkSession, root: str) -> DataFrame:
-    return Pipeline(spark, root).elo.drop("date")
+    return Pipeline(spark, root, store_contests=False).elo.drop("date")
 
 
 def team_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -104,7 +104,7 @@ def team_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pair_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return features.pair_snapshot(Pipeline(spark, root).appearances)
+    return features.pair_snapshot(Pipeline(spark, root, store_contests=False).appearances)
 
 
 def elo_calibration(spark: SparkSession, root: str) -> DataFrame:
@@ -113,7 +113,7 @@ def elo_calibration(spark: SparkSession, root: str) -> DataFrame:
 
 
 def year_end_ratings(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.year_end_ratings(Pipeline(spark, root).elo)
+    return ratings.year_end_ratings(Pipeline(spark, root, store_contests=False).elo)
 
 
 def form_leaderboard(spark: SparkSession, root: str) -> DataFrame:
@@ -125,7 +125,7 @@ def elo_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def group_standings(spark: SparkSession, root: str) -> DataFrame:
-    return standings.group_standings(Pipeline(spark, root).appearances)
+    return standings.group_standings(Pipeline(spark, root, store_contests=False).appearances)
 
 
 # --- training set ---------------------------------------------------------- #
@@ -163,19 +163,19 @@ def probability_bands(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scoring_rates(spark: SparkSession, root: str) -> DataFrame:
-    p = Pipeline(spark, root)
+    p = Pipeline(spark, root, store_contests=False)
     f = p.tables.pair_forecasts.select("league_id", "home", "away")
     return pairs.scoring_rates(f, p.strengths)
 
 
 def modal_scorelines(spark: SparkSession, root: str) -> DataFrame:
-    p = Pipeline(spark, root)
+    p = Pipeline(spark, root, store_contests=False)
     f = p.tables.pair_forecasts.select("league_id", "home", "away")
     return pairs.modal_scorelines(pairs.scoring_rates(f, p.strengths))
 
 
 def forecast_log_loss(spark: SparkSession, root: str) -> DataFrame:
-    p = Pipeline(spark, root)
+    p = Pipeline(spark, root, store_contests=False)
     return pairs.forecast_log_loss(p.contests, p.tables.pair_forecasts)
 
 

@@ -20,8 +20,17 @@ from fixturecast.tables import Tables
 class Pipeline:
     """Derived tables of one folder of input tables."""
 
-    def __init__(self, spark: SparkSession, root: str, min_year: int = training.MIN_YEAR, edition: int = 2026):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        min_year: int = training.MIN_YEAR,
+        edition: int = 2026,
+        store_contests: bool = True,
+    ):
+        """``store_contests=False`` suits jobs that read the contests once: the plan is used as is."""
         self.spark = spark
+        self.store_contests = store_contests
         self.pair_forecasts: DataFrame | None = None
         join_settings(spark)
         self.tables = Tables(spark, root)
@@ -43,6 +52,8 @@ class Pipeline:
         for each reader.
         """
         plan = cleaning.clean_results(self.tables.match_results, self.tables.team_aliases)
+        if not self.store_contests:
+            return plan
         # Range partitions on (league, date) give each writer task a contiguous slice, so the
         # folder holds about one file per task rather than one per task and league, and the
         # hot league is split across tasks by date instead of landing in one.
