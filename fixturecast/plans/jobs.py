@@ -218,23 +218,23 @@ def group_fixtures(spark: SparkSession, root: str) -> DataFrame:
 
 # --- tournament forecast ------------------------------------------------------- #
 def fixture_predictions(spark: SparkSession, root: str) -> DataFrame:
-    return Pipeline(spark, root).fixture_table
+    return Pipeline(spark, root, store_contests=False).fixture_table
 
 
 def expected_standings(spark: SparkSession, root: str) -> DataFrame:
-    return Pipeline(spark, root).expected
+    return Pipeline(spark, root, store_contests=False).expected
 
 
 def select_qualifiers(spark: SparkSession, root: str) -> DataFrame:
-    return Pipeline(spark, root).qualifiers
+    return Pipeline(spark, root, store_contests=False).qualifiers
 
 
 def seed_qualifiers(spark: SparkSession, root: str) -> DataFrame:
-    return Pipeline(spark, root).seeds
+    return Pipeline(spark, root, store_contests=False).seeds
 
 
 def seeded_bracket(spark: SparkSession, root: str) -> DataFrame:
-    return Pipeline(spark, root).bracket
+    return Pipeline(spark, root, store_contests=False).bracket
 
 
 def favourite_bracket(spark: SparkSession, root: str) -> DataFrame:
@@ -242,7 +242,7 @@ def favourite_bracket(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bracket_reach(spark: SparkSession, root: str) -> DataFrame:
-    return Pipeline(spark, root).reach
+    return Pipeline(spark, root, store_contests=False).reach
 
 
 # --- tournament runs ------------------------------------------------------------ #

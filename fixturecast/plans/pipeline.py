@@ -75,7 +75,8 @@ class Pipeline:
 
     @cached_property
     def strengths(self) -> DataFrame:
-        return pairs.team_strengths(self.appearances)
+        """Attack and defence per team (one row per team), saved: tables, brackets and scores all read it."""
+        return cut_lineage(pairs.team_strengths(self.appearances))
 
     # --- profiles -------------------------------------------------------- #
     @cached_property
@@ -172,7 +173,8 @@ class Pipeline:
 
     @cached_property
     def expected(self) -> DataFrame:
-        return standings.expected_standings(self.groups, self.fixtures, self.forecasts, self.strengths)
+        """Expected group tables (48 rows per league), saved: qualifiers and seeds read them several times."""
+        return cut_lineage(standings.expected_standings(self.groups, self.fixtures, self.forecasts, self.strengths))
 
     @cached_property
     def qualifiers(self) -> DataFrame:
