@@ -16,8 +16,6 @@ WHITESPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-# Everything that is not a Unicode letter or number.
-_NOT_ALNUM = r"[^\p{L}\p{N}]"
 
 
 def strip_ws(col: Column) -> Column:
@@ -28,11 +26,6 @@ def strip_ws(col: Column) -> Column:
     return F.btrim(col, F.lit(WHITESPACE))
 
 
-def ascii_name_key(col: Column) -> Column:
-    """The match key of an ASCII name: lower-cased, letters and digits only."""
-    return F.regexp_replace(F.lower(col), _NOT_ALNUM, "")
-
-
 def python_name_key(name: str | None) -> str | None:
     """The match key of any name: NFKD, combining marks dropped, lower-cased, letters and digits kept."""
     if name is None:
