@@ -74,4 +74,6 @@ def store(df, path: str, partition_by: list[str] | None = None):
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    back = df.sparkSession.read.parquet(path)
+    # Partition values come back with inferred types; restore the written ones and the column order.
+    return back.select(*[back[c].cast(df.schema[c].dataType).alias(c) for c in df.columns])

@@ -90,7 +90,9 @@ class FeatureSink:
         live = emitted.join(F.broadcast(commits.select("batch_id", "attempt")), ["batch_id", "attempt"], "left_semi")
         payload = [c for c in training.TRAINING_COLUMNS if c != "match_id"]
         picked = live.groupBy("match_id").agg(F.max_by(F.struct(*payload), F.col("batch_id")).alias("__row"))
-        return picked.select("match_id", *[F.col(f"__row.{c}").alias(c) for c in payload])
+        out = picked.select("match_id", *[F.col(f"__row.{c}").alias(c) for c in payload])
+        # league_id is a partition folder of the emitted rows and comes back with an inferred type.
+        return out.withColumn("league_id", F.col("league_id").cast("long")).select(*training.TRAINING_COLUMNS)
 
 
 def stream_features(
