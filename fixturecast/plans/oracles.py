@@ -26,6 +26,8 @@ READS = {
     "attach_rank": ["contests", "latest"],
     "attach_squad_value": ["contests", "latest"],
     "rank_candidates": ["latest"],
+    "team_form": ["contests"],
+    "attack_defense": ["contests"],
 }
 
 
