@@ -28,6 +28,7 @@ READS = {
     "rank_candidates": ["latest"],
     "team_form": ["contests"],
     "attack_defense": ["contests"],
+    "head_to_head": ["contests"],
 }
 
 
