@@ -29,6 +29,7 @@ READS = {
     "team_form": ["contests"],
     "attack_defense": ["contests"],
     "head_to_head": ["contests"],
+    "finals_experience": ["contests"],
 }
 
 
