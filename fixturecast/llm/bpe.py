@@ -13,6 +13,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -94,8 +95,9 @@ class Merges:
             lengths = lengths - np.bincount(owner[at], minlength=len(words))
             at -= np.arange(len(at))
             symbols, ranks, last = symbols[stays], ranks[stays], last[stays]
-            fresh = np.unique(np.concatenate([at, at[at > 0] - 1]))
-            fresh = fresh[~last[fresh]]
+            changed = np.zeros(len(symbols) + 1, bool)
+            changed[at] = changed[at - 1] = True  # -1 is the spare last place
+            fresh = np.flatnonzero(changed[:-1] & ~last)
             ranks[fresh] = self.rank(symbols[fresh], symbols[fresh + 1])
             ranks[last] = NO_PAIR
         order = np.concatenate([d[0] for d in done])
@@ -105,6 +107,34 @@ class Merges:
         return gather(flat, (np.cumsum(size) - size)[back], size[back]), size[back]
 
 
+class Known:
+    """The ids of the pieces that a process has encoded so far."""
+
+    def __init__(self) -> None:
+        self.at: dict[str, int] = {}
+        self.ids, self.start, self.length = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def add(self, pieces: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.at.update(zip(pieces, range(len(self.at), len(self.at) + len(pieces))))
+        self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(lengths) - lengths])
+        self.length = np.concatenate([self.length, lengths])
+        self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
+
+    def join(self, each: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts given as lists of pieces, in one array, and each text's number of ids."""
+        at = np.fromiter(map(self.at.__getitem__, chain.from_iterable(each)), np.int64)
+        sizes = np.concatenate([[0], np.cumsum(self.length[at])])
+        ends = np.cumsum([len(pieces) for pieces in each])
+        return gather(self.ids, self.start[at], self.length[at]), np.diff(sizes[ends], prepend=0)
+
+
+def read_merges(spec: dict) -> Merges:
+    """The merge table of a vocabulary file."""
+    vocab = spec["model"]["vocab"]
+    pairs = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
+    return Merges(*(np.array(x, np.int64) for x in zip(*((vocab[a], vocab[b], vocab[a + b]) for a, b in pairs))))
+
+
 class ByteBpe:
     """A byte-level BPE vocabulary file, loaded once per process."""
 
@@ -112,8 +142,7 @@ class ByteBpe:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         vocab = spec["model"]["vocab"]
-        pairs = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
-        self.merges = Merges(*(np.array(x, np.int64) for x in zip(*((vocab[a], vocab[b], vocab[a + b]) for a, b in pairs))))
+        self.merges = read_merges(spec)
         letters = byte_letters()
         self.first = np.zeros(256, np.int64)
         for letter, byte in letters.items():
@@ -129,16 +158,9 @@ class ByteBpe:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.start, self.length = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.known = Known()
         for text, token in self.special.items():
-            self._add([text], np.array([token]), np.array([1]))
-
-    def _add(self, pieces: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
-        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
-        self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.length = np.concatenate([self.length, lengths])
-        self.ids = np.concatenate([self.ids, ids])
+            self.known.add([text], np.array([token]), np.array([1]))
 
     def pieces(self, text: str) -> list[str]:
         if self.cut is None or not any(s in text for s in self.special):
@@ -149,18 +171,14 @@ class ByteBpe:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and each text's number of ids."""
         each = [self.pieces(t) for t in texts]
-        distinct = set().union(*each)
-        if len(self.known) > REMEMBERED:
+        if len(self.known.at) > REMEMBERED:
             self.forget()
-        new = list(distinct - self.known.keys())
+        new = list(set().union(*each) - self.known.at.keys())
         if new:
             raw = [p.encode() for p in new]
             symbols = self.first[np.frombuffer(b"".join(raw), np.uint8)]
-            self._add(new, *self.merges.apply(symbols, np.array([len(r) for r in raw])))
-        at = np.fromiter((self.known[p] for pieces in each for p in pieces), np.int64)
-        sizes = np.concatenate([[0], np.cumsum(self.length[at])])
-        ends = np.cumsum([len(pieces) for pieces in each])
-        return gather(self.ids, self.start[at], self.length[at]), np.diff(sizes[ends], prepend=0)
+            self.known.add(new, *self.merges.apply(symbols, np.array([len(r) for r in raw])))
+        return self.known.join(each)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; bytes that are no UTF-8 become U+FFFD."""

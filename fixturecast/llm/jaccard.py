@@ -151,11 +151,16 @@ def meetings(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
             for part in W.parts(batch):
                 sets = Sets(part.column("text"))
                 text, key = index_keys(sets, frequent)
-                yield batch_of(key=key.view(np.int64), set_id=sets.id[text])
+                yield batch_of(key=key.view(np.int64), set_id=sets.id[text], size=sets.size[text].astype(np.int32))
 
     same = Window.partitionBy("key")
-    index = docs.select("text").mapInArrow(run, "key long, set_id long")
-    led = index.withColumns({"lead": F.min("set_id").over(same), "last": F.max("set_id").over(same)})
+    by_size = same.orderBy("size", "set_id")
+    index = docs.select("text").mapInArrow(run, "key long, set_id long, size int")
+    # Without a set of similar size under a key, there is nothing to compare there.
+    near = index.withColumns({"below": F.lag("size").over(by_size), "above": F.lead("size").over(by_size)}).filter(
+        (OVER * F.col("below") >= UNDER * F.col("size")) | (OVER * F.col("size") >= UNDER * F.col("above"))
+    )
+    led = near.withColumns({"lead": F.min("set_id").over(same), "last": F.max("set_id").over(same)})
     return led.filter(F.col("lead") != F.col("last")).select("lead", "set_id").distinct()
 
 
@@ -277,7 +282,6 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
     needed = first.join(met.select("set_id").distinct(), "set_id").select("doc_id").distinct()
     compared = docs.select("doc_id", "text").join(needed, "doc_id").select("text").mapInArrow(bodies, "set_id long, body binary")
-    compared = store(compared, new_run_dir(spark, "shingles")).dropDuplicates(["set_id"])
     linked = components(compare(met, compared)).withColumnRenamed("node", "set_id")
     classed = first.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = classed.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -8,6 +8,7 @@ The plan equals best-fit decreasing over all pieces of the corpus, not over one
 
 from __future__ import annotations
 
+import json
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -15,12 +16,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fixturecast.llm import tables
-from fixturecast.llm.bpe import REMEMBERED, chunks, gather
+from fixturecast.llm.bpe import REMEMBERED, Known, byte_letters, chunks, read_merges
 from fixturecast.session import new_run_dir, store
 
 # str.split also cuts at the four information separators, which tokenizers keep as symbols.
@@ -113,35 +115,52 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 class Words:
-    """Ids of white-space separated words, each encoded by the tokenizer once per process."""
+    """A tokenizer file of the word kind: text is normalised, white space dropped, and BPE runs within words.
+
+    Ids equal the tokenizer's own. It normalises all new words in one call; words with
+    a special token's text are left to it altogether.
+    """
 
     def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.start, self.length = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.merges = read_merges(spec)
+        self.cut = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        vocab, end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
+        self.inner, self.final = np.zeros(256, np.int64), np.zeros(256, np.int64)
+        for letter, byte in byte_letters().items():
+            self.inner[byte], self.final[byte] = vocab[letter], vocab[letter + end]
+        self.special = regex.compile("|".join(regex.escape(t["content"]) for t in spec["added_tokens"]) or "(?!)")
+        self.known = Known()
+
+    def learn(self, words: list[str]) -> None:
+        odd = [w for w in words if self.special.search(w)]
+        if odd:
+            ids = [e.ids for e in self.tokenizer.encode_batch(odd, add_special_tokens=False)]
+            self.known.add(odd, np.concatenate([np.array(i, np.int64) for i in ids]), np.array([len(i) for i in ids]))
+            words = [w for w in words if w not in self.known.at]
+        if not words:
+            return
+        pieces = [self.cut.findall(w) for w in self.tokenizer.normalizer.normalize_str(" ".join(words)).split(" ")]
+        raw = [p.encode() for own in pieces for p in own]
+        size = np.array([len(r) for r in raw], np.int64)
+        data = np.frombuffer(b"".join(raw), np.uint8)
+        symbols, last = self.inner[data], np.cumsum(size) - 1
+        symbols[last] = self.final[data[last]]
+        ids, length = self.merges.apply(symbols, size) if raw else (symbols, size)
+        ends = np.cumsum([len(own) for own in pieces])
+        self.known.add(words, ids, np.diff(np.concatenate([[0], np.cumsum(length)])[ends], prepend=0))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and each text's number of ids."""
         each = [SPACE.split(t) if SEPARATOR.search(t) else t.split() for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.forget()
-        new = list(set().union(*each) - self.known.keys())
-        if new:
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            length = np.array([len(i) for i in ids], np.int64)
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(length) - length])
-            self.length = np.concatenate([self.length, length])
-            self.ids = np.concatenate([self.ids, np.fromiter((x for i in ids for x in i), np.uint32)])
-        at = np.fromiter((self.known[w] for words in each for w in words), np.int64)
-        sizes = np.concatenate([[0], np.cumsum(self.length[at])])
-        ends = np.cumsum([len(words) for words in each])
-        return gather(self.ids, self.start[at], self.length[at]), np.diff(sizes[ends], prepend=0)
+        if len(self.known.at) > REMEMBERED:
+            self.known = Known()
+        self.learn(list(set().union(*each) - self.known.at.keys()))
+        return self.known.join(each)
 
 
 @lru_cache(maxsize=2)
