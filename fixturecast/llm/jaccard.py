@@ -27,8 +27,8 @@ from fixturecast.session import new_run_dir, store
 WIDTH = 5
 # Two sets link when OVER * intersection >= UNDER * union.
 UNDER, OVER = 4, 5
-# Shingles found in this many documents are frequent; each task, and the corpus, remembers the MOST_FREQUENT.
-FREQUENT, MOST_FREQUENT = 8, 1 << 17
+# Shingles that tasks counted this often are frequent: the MOST_FREQUENT of them, from COUNTERS in each task.
+FREQUENT, MOST_FREQUENT, COUNTERS = 4, 1 << 17, 1 << 22
 TILE = 128
 # Bytes of a shingle's hash that are compared.
 KEPT_BYTES = 5
@@ -85,9 +85,9 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 def frequent_shingles(docs: DataFrame) -> np.ndarray:
     """The corpus's most frequent shingles, the most frequent last; at most MOST_FREQUENT.
 
-    Every task keeps as many counters as that. When new shingles need room, all counters give
-    way by the largest count that is to go, so a shingle is missed only if it stands in
-    few of the task's documents.
+    When a task runs out of COUNTERS, all give way by the largest count that is to go, and
+    counts of one are not passed on. So a shingle is missed only if it stands in few of each
+    task's documents; it then is a key by itself, which costs time but no link.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,8 +98,8 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
                 new, more = np.unique(sets.hashes[sets.firsts()[sets.owner]], return_counts=True)
                 known, at = np.unique(np.concatenate([known, new]), return_inverse=True)
                 counts = np.bincount(at, weights=np.concatenate([counts, more]), minlength=len(known)).astype(np.int64)
-                if len(known) > 16 * MOST_FREQUENT:
-                    counts -= np.partition(counts, -MOST_FREQUENT)[-MOST_FREQUENT]
+                if len(known) > COUNTERS:
+                    counts -= np.partition(counts, -COUNTERS // 2)[-COUNTERS // 2]
                     known, counts = known[counts > 0], counts[counts > 0]
         yield batch_of(shingle=known[counts > 1].view(np.int64), n=counts[counts > 1])
 

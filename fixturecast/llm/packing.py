@@ -128,37 +128,42 @@ class Words:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.merges = read_merges(spec)
-        self.cut = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        # The spaces between words are found too: they tell which pieces belong to one word.
+        self.cut = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + "| ")
         vocab, end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
         self.inner, self.final = np.zeros(256, np.int64), np.zeros(256, np.int64)
         for letter, byte in byte_letters().items():
             self.inner[byte], self.final[byte] = vocab[letter], vocab[letter + end]
         self.special = regex.compile("|".join(regex.escape(t["content"]) for t in spec["added_tokens"]) or "(?!)")
+        self.forget()
+
+    def forget(self) -> None:
         self.known = Known()
+        self.known.add([""], np.zeros(0, np.int64), np.array([0]))
 
     def learn(self, words: list[str]) -> None:
-        odd = [w for w in words if self.special.search(w)]
-        if odd:
+        if self.special.search(" ".join(words)):
+            odd = [w for w in words if self.special.search(w)]
             ids = [e.ids for e in self.tokenizer.encode_batch(odd, add_special_tokens=False)]
             self.known.add(odd, np.concatenate([np.array(i, np.int64) for i in ids]), np.array([len(i) for i in ids]))
             words = [w for w in words if w not in self.known.at]
         if not words:
             return
-        pieces = [self.cut.findall(w) for w in self.tokenizer.normalizer.normalize_str(" ".join(words)).split(" ")]
-        raw = [p.encode() for own in pieces for p in own]
-        size = np.array([len(r) for r in raw], np.int64)
+        raw = list(map(str.encode, self.cut.findall(self.tokenizer.normalizer.normalize_str(" ".join(words)))))
+        size = np.fromiter(map(len, raw), np.int64, len(raw))
         data = np.frombuffer(b"".join(raw), np.uint8)
+        space = data[np.cumsum(size) - 1] == 32
+        owner, size, data = np.cumsum(space)[~space], size[~space], data[data != 32]
         symbols, last = self.inner[data], np.cumsum(size) - 1
         symbols[last] = self.final[data[last]]
-        ids, length = self.merges.apply(symbols, size) if raw else (symbols, size)
-        ends = np.cumsum([len(own) for own in pieces])
-        self.known.add(words, ids, np.diff(np.concatenate([[0], np.cumsum(length)])[ends], prepend=0))
+        ids, length = self.merges.apply(symbols, size) if len(size) else (symbols, size)
+        self.known.add(words, ids, np.bincount(owner, length, len(words)).astype(np.int64))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and each text's number of ids."""
         each = [SPACE.split(t) if SEPARATOR.search(t) else t.split() for t in texts]
         if len(self.known.at) > REMEMBERED:
-            self.known = Known()
+            self.forget()
         self.learn(list(set().union(*each) - self.known.at.keys()))
         return self.known.join(each)
 
