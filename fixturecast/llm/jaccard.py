@@ -30,6 +30,8 @@ UNDER, OVER = 4, 5
 # Shingles that tasks counted this often are frequent: the MOST_FREQUENT of them, from COUNTERS in each task.
 FREQUENT, MOST_FREQUENT, COUNTERS = 4, 1 << 17, 1 << 22
 TILE = 128
+# A list of document ids is broadcast up to this many rows, 16 MB.
+MOST_BROADCAST = 2_000_000
 # Bytes of a shingle's hash that are compared.
 KEPT_BYTES = 5
 
@@ -280,7 +282,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
                 body = [packed(found.hashes[a:b]) for a, b in zip(found.start, found.end)]
                 yield batch_of(set_id=found.id, body=pa.array(body, pa.binary()))
 
-    needed = first.join(met.select("set_id").distinct(), "set_id").select("doc_id").distinct()
+    needed = store(first.join(met.select("set_id").distinct(), "set_id").select("doc_id"), new_run_dir(spark, "compared"))
+    if needed.count() <= MOST_BROADCAST:  # else both sides are shuffled
+        needed = F.broadcast(needed)
     compared = docs.select("doc_id", "text").join(needed, "doc_id").select("text").mapInArrow(bodies, "set_id long, body binary")
     linked = components(compare(met, compared)).withColumnRenamed("node", "set_id")
     classed = first.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))

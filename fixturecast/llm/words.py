@@ -51,15 +51,15 @@ def spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
 
 
 class Texts:
-    """The texts of one batch; a null text is empty."""
+    """The texts of one batch; a null text is empty. Words end at the bytes that ``gaps`` marks."""
 
-    def __init__(self, column: pa.Array):
+    def __init__(self, column: pa.Array, gaps: np.ndarray = SPACE):
         column = column.cast(pa.large_binary()).fill_null(b"")
         offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
         raw = column.buffers()[2]
         self.data = (np.frombuffer(raw, np.uint8) if raw else np.zeros(0, np.uint8))[offsets[0] : offsets[-1]]
         self.offsets = offsets - offsets[0]
-        text = ~SPACE[self.data]
+        text = ~gaps[self.data]
         edge = np.zeros(len(text) + 1, bool)
         edge[self.offsets] = True
         before = np.concatenate([[False], text[:-1]]) if len(text) else text
