@@ -29,7 +29,7 @@ WIDTH = 5
 UNDER, OVER = 4, 5
 # Shingles that tasks counted this often are frequent: the MOST_FREQUENT of them, from COUNTERS in each task.
 FREQUENT, MOST_FREQUENT, COUNTERS = 4, 1 << 17, 1 << 22
-TILE = 128
+TILE = 512
 # A list of document ids is broadcast up to this many rows, 16 MB.
 MOST_BROADCAST = 2_000_000
 # Bytes of a shingle's hash that are compared.
@@ -182,7 +182,7 @@ def links(ids: np.ndarray, bodies: list[bytes]) -> tuple[np.ndarray, np.ndarray]
     both = np.zeros((len(ids), len(ids)), np.float32)
     order = np.argsort(column, kind="stable")
     column, owner = column[order], owner[order]
-    step = 1 << 15
+    step = 1 << 14
     for a in range(0, int(column[-1]) + 1 if len(column) else 0, step):
         x, y = np.searchsorted(column, [a, a + step])
         holds = np.zeros((len(ids), step if len(column) > step else int(column[-1]) + 1 - a), np.float32)

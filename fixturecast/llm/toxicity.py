@@ -23,6 +23,8 @@ from fixturecast.llm import words as W
 # Hash buckets for terms, and how many of them, the most telling by chi-squared test, the model sees.
 BUCKETS = 1 << 18
 SELECTED = 1000
+# Terms whose share of toxic texts could be chance, at one in a thousand, are left out.
+LEAST_CHI_SQUARED = 10.83
 # The model is fitted on about this many labelled texts at most, drawn by a hash of their ids.
 MOST_LABELLED = 50_000
 OPENINGS = (4, 5, 6)
@@ -116,10 +118,12 @@ def fit(labelled: DataFrame, most: int = MOST_LABELLED) -> Machine | None:
 
     n0, n1 = (F.lit(float(max(1, share * counts[label]))) for label in (0, 1))
     seen = drawn.mapInArrow(count, "bucket long, clean long, toxic long").groupBy("bucket").agg(F.sum("clean").alias("a"), F.sum("toxic").alias("b"))
-    # Chi-squared of a two-by-two table: how far a bucket's share of toxic texts is from the corpus's.
+    # Chi-squared of a two-by-two table, corrected for small counts: how far a bucket's share of toxic texts is from the corpus's.
     n, held = n0 + n1, F.col("a") + F.col("b")
-    apart = (F.col("b") * n0 - F.col("a") * n1) ** 2 * n / (n0 * n1 * held * F.greatest(n - held, F.lit(1.0)))
-    top = [r["bucket"] for r in seen.orderBy(F.desc(apart), "bucket").limit(SELECTED).select("bucket").collect()]
+    gap = F.greatest(F.abs(F.col("b") * n0 - F.col("a") * n1) - n / 2, F.lit(0.0))
+    apart = gap**2 * n / (n0 * n1 * held * F.greatest(n - held, F.lit(1.0)))
+    telling = seen.withColumn("apart", apart).filter(F.col("apart") >= LEAST_CHI_SQUARED)
+    top = [r["bucket"] for r in telling.orderBy(F.desc("apart"), "bucket").limit(SELECTED).collect()] or [0]
     start = np.random.default_rng(7).normal(0, 0.01, (len(top), FACTORS))
     machine = Machine(np.array(sorted(top), np.int64), 0.0, np.zeros(len(top)), start)
 
