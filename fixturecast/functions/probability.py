@@ -4,11 +4,8 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 GRID = 9  # scores 0..8 per side
 RATE_MIN, RATE_MAX = 0.2, 4.5
@@ -41,54 +38,55 @@ def scoring_rate(attack: Column, opponent_defense: Column) -> Column:
 
 
 SCORE_FIELDS = ("score_any", "score_home", "score_draw", "score_away")
-# Score shown when the allowed cells carry no probability mass.
-SCORE_FALLBACK = {"score_any": "0-0", "score_home": "1-0", "score_draw": "0-0", "score_away": "0-1"}
 
 
-def _modal_grid(rate_home: pd.Series, rate_away: pd.Series) -> pd.DataFrame:
-    """Modal scores of a batch of rate pairs, with the whole 9 x 9 grid of every row as one numpy array.
+def _goal_chances(rate: Column) -> Column:
+    """Poisson chances of 0 to GRID - 1 goals, each from the one before; a null or negative rate gives null."""
+    chances = [F.exp(-rate)]
+    for goals in range(1, GRID):
+        chances.append(F.exp(-rate) * F.pow(rate, F.lit(goals)) / F.lit(float(math.factorial(goals))))
+    return F.array(*chances)
 
-    Cells are ordered home goals first, so ``argmax``'s first maximum is the
-    fewest home goals, then the fewest away goals.
-    """
-    goals = np.arange(GRID)
-    fact = np.array([math.factorial(int(g)) for g in goals], dtype=float)
-    rh = rate_home.to_numpy(dtype=float)[:, None]
-    ra = rate_away.to_numpy(dtype=float)[:, None]
-    ph = np.exp(-rh) * rh**goals / fact
-    pa = np.exp(-ra) * ra**goals / fact
-    n = len(rh)
-    grid = np.round(ph[:, :, None] * pa[:, None, :], 12).reshape(n, GRID * GRID)
-    home = np.repeat(goals, GRID)
-    away = np.tile(goals, GRID)
-    labels = np.array([f"{h}-{a}" for h, a in zip(home, away)], dtype=object)
-    masks = {
-        "score_any": np.ones(GRID * GRID, dtype=bool),
-        "score_home": home > away,
-        "score_draw": home == away,
-        "score_away": home < away,
-    }
-    out = {}
-    rows = np.arange(n)
-    for name in SCORE_FIELDS:
-        allowed = np.where(masks[name][None, :], grid, -1.0)
-        idx = allowed.argmax(axis=1)
-        best = allowed[rows, idx]
-        out[name] = np.where(best > 0, labels[idx], SCORE_FALLBACK[name])
-    return pd.DataFrame(out)
 
-
-_modal_udf = F.pandas_udf(_modal_grid, T.StructType([T.StructField(f, T.StringType()) for f in SCORE_FIELDS]))
+def _likeliest(cells: list[tuple[int, int]]) -> Column:
+    """The most probable of some scores; of equal ones the fewest home goals, then the fewest away goals."""
+    ranked = [
+        F.struct(F.round(F.col("__home")[h] * F.col("__away")[a], 12).alias("p"), F.lit(-h).alias("h"), F.lit(-a).alias("a"))
+        for h, a in cells
+    ]
+    return F.greatest(*ranked) if len(ranked) > 1 else ranked[0]
 
 
 def with_modal_scores(df: DataFrame, rate_home: str, rate_away: str) -> DataFrame:
     """Add ``__scores``: the modal 'h-a' score overall and per outcome of two Poisson rate columns.
 
-    Goals are independent Poisson over 0..8 per side; cell probabilities are
-    rounded to 12 places so exact ties stay ties. The grid is evaluated in Arrow
-    batches with numpy (81 cells per row); the rest of the plan stays in the JVM.
+    Each side's goals have one peak, at its rate. So the likeliest score of all joins the two
+    peaks, and the likeliest win is that score, if it is such a win, or else one by a single
+    goal. A dozen cells a side tell what the whole grid would. Chances are rounded to 12 places
+    so that exact ties stay ties.
     """
-    return df.withColumn("__scores", _modal_udf(F.col(rate_home), F.col(rate_away)))
+    chances = df.withColumns({"__home": _goal_chances(F.col(rate_home)), "__away": _goal_chances(F.col(rate_away))})
+    peaks = {
+        side: F.greatest(*[F.struct(F.round(F.col(side)[g], 12).alias("p"), F.lit(-g).alias("g")) for g in range(GRID)])
+        for side in ("__home", "__away")
+    }
+    h, a = -peaks["__home"]["g"], -peaks["__away"]["g"]
+    draw = _likeliest([(g, g) for g in range(GRID)])
+    home, away = (_likeliest([(g + up, g + 1 - up) for g in range(GRID - 1)]) for up in (1, 0))
+
+    def label(x: Column, y: Column) -> Column:
+        return F.concat_ws("-", x.cast("string"), y.cast("string"))
+
+    both = label(F.col("__h"), F.col("__a"))
+    near = {name: label(-F.col(name)["h"], -F.col(name)["a"]) for name in ("__draw", "__win", "__loss")}
+    found = chances.withColumns({"__h": h, "__a": a, "__draw": draw, "__win": home, "__loss": away})
+    scores = F.struct(
+        both.alias("score_any"),
+        F.when(F.col("__h") > F.col("__a"), both).otherwise(near["__win"]).alias("score_home"),
+        near["__draw"].alias("score_draw"),
+        F.when(F.col("__h") < F.col("__a"), both).otherwise(near["__loss"]).alias("score_away"),
+    )
+    return found.withColumn("__scores", scores).drop("__home", "__away", "__h", "__a", "__draw", "__win", "__loss")
 
 
 def modal_scores() -> dict[str, Column]:

@@ -6,7 +6,7 @@ per-league arrays built here are bounded by the bracket size, not by the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fixturecast.session import cut_lineage
@@ -17,19 +17,20 @@ ROUND_NAMES = ["R32", "R16", "QF", "SF", "Final"]
 REACH_COLUMNS = ["reach_r16", "reach_qf", "reach_sf", "reach_final", "reach_win"]
 
 
-def seed_order(size: int) -> list[int]:
-    """Standard layout: start from [1], replace each seed s by (s, 2n + 1 - s) until ``size`` entries."""
-    order = [1]
-    while len(order) < size:
-        n = len(order)
-        order = [x for s in order for x in (s, 2 * n + 1 - s)]
-    return order
+def seed_at(position: Column, size: int) -> Column:
+    """The seed at a 0-based bracket position, so that seeds s and size + 1 - s meet first and the best two last.
+
+    Bit j of seed - 1 is the parity of the position's last log2(size) - j bits.
+    """
+    bits = size.bit_length() - 1
+    parity = [F.bit_count(position.bitwiseAND((1 << (bits - j)) - 1)) % 2 for j in range(bits)]
+    return sum((p * (1 << j) for j, p in enumerate(parity)), F.lit(1)).cast("int")
 
 
 def seeded_bracket(seeds: DataFrame, size: int = BRACKET_SIZE) -> DataFrame:
-    """Position p (0-based) holds the team whose seed is the p-th entry of the seed order."""
-    layout = F.array(*[F.lit(s) for s in seed_order(size)])
-    slots = seeds.select("league_id").distinct().select("league_id", F.posexplode(layout).alias("position", "seed"))
+    """One row per bracket position (0-based) that a seed of the league fills."""
+    positions = F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("position")
+    slots = seeds.select("league_id").distinct().select("league_id", positions).withColumn("seed", seed_at(F.col("position"), size))
     return slots.join(seeds, ["league_id", "seed"]).select(
         "league_id", F.col("position").cast("int"), F.col("seed").cast("int"), "team"
     )

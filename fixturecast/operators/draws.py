@@ -127,12 +127,15 @@ def all_pairs(groups: DataFrame) -> DataFrame:
     return a.join(b, "league_id").filter(F.col("home") != F.col("away"))
 
 
+def round_robin(groups: DataFrame) -> DataFrame:
+    """Every pair of a group's positions once, the earlier position at home, with both teams (which may be null)."""
+    a = groups.select("league_id", "grp", F.col("pos").alias("home_pos"), F.col("team").alias("home"))
+    b = groups.select("league_id", "grp", F.col("pos").alias("away_pos"), F.col("team").alias("away"))
+    return a.join(b, ["league_id", "grp"]).filter(F.col("home_pos") < F.col("away_pos"))
+
+
 def group_fixtures(groups: DataFrame) -> DataFrame:
-    """Each group's round robin: every pair of positions once, the earlier position at home."""
-    a = groups.select("league_id", "grp", F.col("pos").alias("__pa"), F.col("team").alias("home"))
-    b = groups.select("league_id", "grp", F.col("pos").alias("__pb"), F.col("team").alias("away"))
-    pairs = a.join(b, ["league_id", "grp"]).filter(F.col("__pa") < F.col("__pb"))
-    w = Window.partitionBy("league_id", "grp").orderBy("__pa", "__pb")
-    return pairs.select(
-        "league_id", "grp", F.row_number().over(w).cast("int").alias("fixture_no"), "home", "away", "__pa", "__pb"
-    ).drop("__pa", "__pb")
+    """Each group's round robin with its fixtures numbered."""
+    w = Window.partitionBy("league_id", "grp").orderBy("home_pos", "away_pos")
+    numbered = round_robin(groups).withColumn("fixture_no", F.row_number().over(w).cast("int"))
+    return numbered.select("league_id", "grp", "fixture_no", "home", "away")

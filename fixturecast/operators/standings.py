@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fixturecast.operators.draws import round_robin
 from fixturecast.functions.probability import DEFAULT_STRENGTH, scoring_rate
 
 THIRD = 1.0 / 3.0
@@ -80,26 +81,29 @@ def fixture_rates(pairs: DataFrame, strengths: DataFrame, has_forecast: str = "h
     return out.drop(*[x for x in out.columns if x.startswith("__")])
 
 
-def expected_standings(groups: DataFrame, fixtures: DataFrame, forecasts: DataFrame, strengths: DataFrame) -> DataFrame:
-    """Expected group tables: wins, draws, losses, goals and points summed over each group's fixtures."""
-    probs = pair_probabilities(fixtures, forecasts)
+def expected_standings(groups: DataFrame, forecasts: DataFrame, strengths: DataFrame) -> DataFrame:
+    """Expected group tables: wins, draws, losses, goals and points summed over each group's fixtures.
+
+    Sums go by position, so an entry whose team is still unknown (null) gets its line too.
+    """
+    probs = pair_probabilities(round_robin(groups), forecasts)
     rated = fixture_rates(probs, strengths)
     home = rated.select(
-        "league_id", "grp", F.col("home").alias("team"),
+        "league_id", "grp", F.col("home_pos").alias("pos"),
         F.col("p_a").alias("w"), F.col("p_draw").alias("d"), F.col("p_b").alias("l"),
         F.col("rate_home").alias("gf"), F.col("rate_away").alias("ga"),
         (F.lit(3.0) * F.col("p_a") + F.col("p_draw")).alias("pts"),
     )
     away = rated.select(
-        "league_id", "grp", F.col("away").alias("team"),
+        "league_id", "grp", F.col("away_pos").alias("pos"),
         F.col("p_b").alias("w"), F.col("p_draw").alias("d"), F.col("p_a").alias("l"),
         F.col("rate_away").alias("gf"), F.col("rate_home").alias("ga"),
         (F.lit(3.0) * F.col("p_b") + F.col("p_draw")).alias("pts"),
     )
-    sums = home.unionByName(away).groupBy("league_id", "grp", "team").agg(
+    sums = home.unionByName(away).groupBy("league_id", "grp", "pos").agg(
         *[F.sum(c).alias(c) for c in ["w", "d", "l", "gf", "ga", "pts"]]
     )
-    table = groups.select("league_id", "grp", "team", "pos").join(sums, ["league_id", "grp", "team"], "left")
+    table = groups.select("league_id", "grp", "team", "pos").join(sums, ["league_id", "grp", "pos"], "left")
     zero = F.lit(0.0)
     table = table.select(
         "league_id", "grp", "team", "pos",

@@ -174,7 +174,7 @@ class Pipeline:
     @cached_property
     def expected(self) -> DataFrame:
         """Expected group tables (48 rows per league), saved: qualifiers and seeds read them several times."""
-        return cut_lineage(standings.expected_standings(self.groups, self.fixtures, self.forecasts, self.strengths))
+        return cut_lineage(standings.expected_standings(self.groups, self.forecasts, self.strengths))
 
     @cached_property
     def qualifiers(self) -> DataFrame:

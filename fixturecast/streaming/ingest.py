@@ -66,7 +66,7 @@ class FeatureSink:
 
     def committed(self, batch_id: int) -> bool:
         try:
-            commits = self.spark.read.parquet(f"{self.path}/commits")
+            commits = self.spark.read.schema("batch_id long, attempt string").parquet(f"{self.path}/commits")
         except AnalysisException:
             return False
         return commits.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
@@ -77,7 +77,7 @@ class FeatureSink:
             return
         attempt = uuid.uuid4().hex[:12]
         rows.write.partitionBy("league_id").parquet(f"{self.path}/emitted/batch_id={batch_id}/attempt={attempt}")
-        self.spark.createDataFrame([(attempt,)], "attempt string").write.parquet(
+        self.spark.createDataFrame([(attempt,)], "attempt string").write.mode("overwrite").parquet(
             f"{self.path}/commits/batch_id={batch_id}"
         )
 
@@ -87,7 +87,7 @@ class FeatureSink:
             commits = self.spark.read.parquet(f"{self.path}/commits")
         except AnalysisException:
             raise ValueError("nothing emitted yet") from None
-        live = emitted.join(F.broadcast(commits.select("batch_id", "attempt")), ["batch_id", "attempt"], "left_semi")
+        live = emitted.join(commits.select("batch_id", "attempt"), ["batch_id", "attempt"], "left_semi")
         payload = [c for c in training.TRAINING_COLUMNS if c != "match_id"]
         picked = live.groupBy("match_id").agg(F.max_by(F.struct(*payload), F.col("batch_id")).alias("__row"))
         out = picked.select("match_id", *[F.col(f"__row.{c}").alias(c) for c in payload])

@@ -10,6 +10,7 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
 from fixturecast.operators import features
 from fixturecast.operators.cleaning import contest_appearances
 from fixturecast.operators.ratings import elo_ratings
@@ -82,3 +83,33 @@ def test_incremental_state_equals_rebuild(spark, aliases):
             assert got[key][col] == pytest.approx(r[col], abs=1e-9), (key, col)
     rebuilt = {(r["league_id"], r["team"]): r for r in snapshot_from_state(build_state(contests)).collect()}
     assert set(rebuilt) == set(want)
+
+
+def feed(spark, ids, date="2020-01-05"):
+    """Result rows made up for the test, one match per id between teams of one league."""
+    rows = [(i, 1, date, f"t{i % 5}", f"t{(i + 1) % 5}", "1", "0", "Friendly", None, None, True, f"2021-01-01 00:00:{i:02d}") for i in ids]
+    names = "match_id long, league_id long, date string, home_team string, away_team string, home_score string, away_score string"
+    raw = spark.createDataFrame(rows, f"{names}, tournament string, city string, country string, neutral boolean, at string")
+    return raw.withColumn("ingested_at", F.to_timestamp("at")).drop("at")
+
+
+def test_a_stop_after_the_merge_loses_no_match(spark, tmp_path):
+    aliases = spark.createDataFrame([], "alias string, canonical string")
+    keeper = SnapshotKeeper(spark, str(tmp_path / "stopped"))
+    keeper.apply(0, feed(spark, range(6)), aliases)
+    keeper.contests.merge(1, feed(spark, range(6, 9), "2020-02-01"), aliases)  # the run stops before it saves its state
+    keeper.apply(1, feed(spark, range(6, 9), "2020-02-01"), aliases)
+    whole = SnapshotKeeper(spark, str(tmp_path / "whole"))
+    whole.apply(0, feed(spark, range(6)).union(feed(spark, range(6, 9), "2020-02-01")), aliases)
+    assert sorted(map(str, keeper.pair_snapshot().collect())) == sorted(map(str, whole.pair_snapshot().collect()))
+    assert sorted(map(str, keeper.team_snapshot().collect())) == sorted(map(str, whole.team_snapshot().collect()))
+
+
+def test_junk_batches_and_interrupted_commits(spark, tmp_path):
+    aliases = spark.createDataFrame([], "alias string, canonical string")
+    store = ContestStore(spark, str(tmp_path))
+    assert store.merge(0, feed(spark, range(3), "unknown"), aliases)
+    assert store.read().count() == 0 and store.committed(0)
+    (tmp_path / "commits" / "batch_id=1" / "_temporary").mkdir(parents=True)  # what a stop in the middle of a commit leaves
+    assert store.merge(1, feed(spark, range(4)), aliases)
+    assert store.read().count() == 4

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from fixturecast.functions import importance as imp
 from fixturecast.functions.outcomes import parse_date, parse_score
 from fixturecast.functions.probability import band, decisive_prob, modal_scores, percent_label, with_modal_scores
-from fixturecast.functions.text import python_name_key, with_name_key
-from fixturecast.operators import brackets, draws, pairs, profiles, runs
+from fixturecast.functions.text import with_name_key
+from fixturecast.operators import brackets, draws, pairs, profiles, runs, standings
 from fixturecast.operators.cleaning import contest_appearances
 from fixturecast.operators.features import head_to_head, team_features
 
@@ -70,7 +70,7 @@ def test_name_key_ignores_case_accents_space_and_punctuation(spark):
     assert got["Tüvania"] == "tuvania"
     assert got[" v.r.n. "] == "vrn"
     assert got["---"] == ""
-    assert got["ﬁnland"] == python_name_key("ﬁnland") == "finland"
+    assert got["ﬁnland"] == "finland"
 
 
 def test_decisive_probability_examples(spark):
@@ -110,9 +110,22 @@ def test_bands_and_percent(spark):
     assert rows[4]["s"] == "47.3%"
 
 
-def test_seed_order_and_snake():
-    assert brackets.seed_order(8) == [1, 8, 4, 5, 2, 7, 3, 6]
-    assert sorted(brackets.seed_order(32)) == list(range(1, 33))
+def test_seeds_by_position(spark):
+    def seeds(size):
+        return [r[0] for r in spark.range(size).orderBy("id").select(brackets.seed_at(F.col("id"), size)).collect()]
+
+    assert seeds(8) == [1, 8, 4, 5, 2, 7, 3, 6]
+    assert sorted(seeds(32)) == list(range(1, 33))
+
+
+def test_expected_table_has_a_line_for_unknown_teams(spark):
+    groups = spark.createDataFrame([(1, "A", i, t) for i, t in enumerate(["x", None, "y", None])], "league_id long, grp string, pos int, team string")
+    forecasts = spark.createDataFrame([], "league_id long, home string, away string, p_home double, p_draw double, p_away double")
+    strengths = spark.createDataFrame([], "league_id long, team string, attack double, defense double")
+    rows = standings.expected_standings(groups, forecasts, strengths).collect()
+    assert len(rows) == 4
+    for r in rows:
+        assert [r[c] for c in ("w", "d", "l", "gf", "ga", "pts")] == pytest.approx([1, 1, 1, 3, 3, 4])
 
 
 def test_snake_groups_example(spark):
