@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fixturecast.functions.importance import importance
@@ -54,7 +54,8 @@ def _elo_fold(start: float):
                 rh = ratings.get(kh, start)
                 ra = ratings.get(ka, start)
                 exp_h = 1.0 / (1.0 + 10 ** ((ra - rh) / 400.0))
-                delta = k[i] * (s[i] - exp_h)
+                # A team that meets itself wins what it loses.
+                delta = k[i] * (s[i] - exp_h) if kh != ka else 0.0
                 ratings[kh] = rh + delta
                 ratings[ka] = ra - delta
                 hb[i], ab[i], ha[i], aa[i] = rh, ra, rh + delta, ra - delta
@@ -115,6 +116,11 @@ def elo_ratings(
     return ordered.mapInPandas(_elo_fold(start), ELO_SCHEMA)
 
 
+def expectancy() -> Column:
+    """The home side's expected result, from the ratings before the contest."""
+    return 1 / (1 + F.pow(F.lit(10.0), (F.col("away_elo_before") - F.col("home_elo_before")) / 400.0))
+
+
 def elo_appearances(elo: DataFrame) -> DataFrame:
     """One row per team side of every rated contest, with its ratings before and after."""
     home = F.struct(
@@ -151,6 +157,57 @@ def year_end_ratings(elo: DataFrame) -> DataFrame:
     )
 
 
+def elo_forecast_log_loss(elo: DataFrame, contests: DataFrame) -> DataFrame:
+    """Log loss per league of the outcome chances that pre-contest ratings imply: a baseline for trained models.
+
+    A draw has the chance (1 + draws) / (3 + contests) over the league's earlier contests; the
+    home side's expectancy shares out the rest. Earlier contests are counted by day first and
+    then inside the day, so no task sorts a whole league.
+    """
+    drawn = F.col("home_score") == F.col("away_score")
+    days = contests.groupBy("league_id", "date").agg(F.count("*").alias("n"), F.count_if(drawn).alias("draws"))
+    before = Window.partitionBy("league_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("league_id", "date", F.sum("n").over(before).alias("day_n"), F.sum("draws").over(before).alias("day_draws"))
+    same_day = Window.partitionBy("league_id", "date").orderBy("match_id").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.coalesce("day_n", F.lit(0)) + F.count("*").over(same_day)
+    earlier_draws = F.coalesce("day_draws", F.lit(0)) + F.count_if(drawn).over(same_day)
+    chances = contests.join(days, ["league_id", "date"]).select(
+        "match_id", "league_id", ((1 + earlier_draws) / (3 + earlier)).alias("draw"),
+        result_score(F.col("home_score"), F.col("away_score")).alias("result"),
+    )
+    scored = chances.join(elo.select("match_id", expectancy().alias("home")), "match_id")
+    decided = F.when(F.col("result") == 1, F.col("home")).otherwise(1 - F.col("home")) * (1 - F.col("draw"))
+    chance = F.when(F.col("result") == 0.5, F.col("draw")).otherwise(decided)
+    return scored.groupBy("league_id").agg(
+        F.count("*").alias("scored"), F.avg(-F.log(F.greatest(chance, F.lit(1e-15)))).alias("log_loss")
+    )
+
+
+def rating_trajectories(elo: DataFrame, from_date: str | None = "2014-01-01", to_date: str | None = None) -> DataFrame:
+    """Each team's rating before and after every contest dated in the range, both ends included.
+
+    ``contest_no`` counts all the team's contests in the league from 1 on, those before the
+    range too. A contest of a team with itself is one row.
+    """
+
+    def side(own: str, other: str) -> Column:
+        return F.struct(
+            F.col(f"{own}_team").alias("team"), F.col(f"{other}_team").alias("opponent"),
+            F.col(f"{own}_elo_before").alias("elo_before"), F.col(f"{own}_elo_after").alias("elo"),
+        )
+
+    home, away = side("home", "away"), side("away", "home")
+    sides = F.when(F.col("home_team") == F.col("away_team"), F.array(home)).otherwise(F.array(home, away))
+    rows = elo.select("match_id", "league_id", "date", F.inline(sides))
+    history = Window.partitionBy("league_id", "team").orderBy("date", "match_id")
+    rows = rows.withColumn("contest_no", F.row_number().over(history).cast("long"))
+    if from_date is not None:
+        rows = rows.filter(F.col("date") >= F.lit(from_date).cast("date"))
+    if to_date is not None:
+        rows = rows.filter(F.col("date") <= F.lit(to_date).cast("date"))
+    return rows.select("match_id", "league_id", "team", "date", "contest_no", "opponent", "elo_before", "elo")
+
+
 def top_per_league(df: DataFrame, k: int, order: list, cols: list[str]) -> DataFrame:
     """The first ``k`` rows of each league in ``order``, numbered by ``place``."""
     w = Window.partitionBy("league_id").orderBy(*order)
@@ -176,8 +233,7 @@ def elo_calibration(elo: DataFrame, contests: DataFrame, bins: int = 10) -> Data
     scored = elo.select("match_id", "home_elo_before", "away_elo_before").join(
         contests.select("match_id", "league_id", result_score(hs, as_).alias("result")), "match_id"
     )
-    expect = F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (F.col("away_elo_before") - F.col("home_elo_before")) / 400.0))
-    binned = scored.withColumn("expectancy", expect).withColumn(
+    binned = scored.withColumn("expectancy", expectancy()).withColumn(
         "bin", F.least(F.floor(F.col("expectancy") * bins), F.lit(bins - 1)).cast("int")
     )
     return binned.groupBy("league_id", "bin").agg(

@@ -9,7 +9,7 @@ replay. The year filter comes last: earlier years still warm up the features.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fixturecast.functions import importance as imp
@@ -141,11 +141,11 @@ def _long_form(df: DataFrame, cols: list[str]) -> DataFrame:
 def exact_quantiles(values: DataFrame, qs: list[float], accuracy: int = 100_000) -> DataFrame:
     """Exact quantiles by linear interpolation at position q x (n - 1), per ``column_name``.
 
-    Two passes, with no group gathered in one task: ``percentile_approx`` first
-    brackets each target rank (its rank error is at most n / accuracy), then one
-    pass counts the values below each bracket and collects only the values
-    inside it, a share of about 6 / accuracy of n. The exact order statistics
-    are read from that sorted bracket. Input: (column_name, value), no nulls.
+    Two passes: ``percentile_approx`` first brackets each target rank (its rank error
+    is at most n / accuracy), then one pass counts the rows of each distinct value inside
+    the bracket, and those below it as one. Running totals over these counts give the
+    exact order statistics. Ties, however many, are one entry, so a task ranks at most
+    about 8 / accuracy of n entries. Input: (column_name, value), no nulls.
     """
     eps = 3.0 / accuracy
     lows = [max(q - eps, 0.0) for q in qs]
@@ -176,19 +176,18 @@ def exact_quantiles(values: DataFrame, qs: list[float], accuracy: int = 100_000)
         F.when(F.col("q") + eps >= 1, F.col("__max")).otherwise(F.col("hi")).alias("hi"),
     )
     # One row per (column, quantile): a few dozen rows, broadcast to the value scan.
-    j = values.join(F.broadcast(brackets), "column_name")
-    inside = (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))
-    picked = j.groupBy("column_name", "q", "n").agg(
-        F.count_if(F.col("value") < F.col("lo")).alias("below"),
-        F.array_sort(F.collect_list(F.when(inside, F.col("value")))).alias("window"),
-    )
+    upto = values.join(F.broadcast(brackets), "column_name").filter(F.col("value") <= F.col("hi"))
+    key = ["column_name", "q", "n"]
+    # Everything below the bracket is one entry, without a value.
+    entries = upto.groupBy(*key, F.when(F.col("value") >= F.col("lo"), F.col("value")).alias("entry")).agg(F.count("*").alias("rows"))
+    upwards = Window.partitionBy(*key).orderBy(F.asc_nulls_first("entry")).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = entries.withColumn("ranks", F.sum("rows").over(upwards))
     pos = F.col("q") * (F.col("n") - 1)
-    lo_rank = F.floor(pos).cast("long")
-    hi_rank = F.ceil(pos).cast("long")
-    v_lo = F.element_at("window", (lo_rank - F.col("below") + 1).cast("int"))
-    v_hi = F.element_at("window", (hi_rank - F.col("below") + 1).cast("int"))
-    frac = pos - F.floor(pos)
-    return picked.select("column_name", "q", (v_lo + (v_hi - v_lo) * frac).alias("value"))
+    picked = ranked.groupBy(*key).agg(
+        F.min(F.when(F.col("ranks") > F.floor(pos), F.col("entry"))).alias("low"),
+        F.min(F.when(F.col("ranks") > F.ceil(pos), F.col("entry"))).alias("high"),
+    )
+    return picked.select("column_name", "q", (F.col("low") + (F.col("high") - F.col("low")) * (pos - F.floor(pos))).alias("value"))
 
 
 def training_profile(weighted: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ operators and returns it unexecuted; the caller decides how to run or write it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,8 +101,9 @@ def elo_ratings(spark: SparkSession, root: str) -> DataFrame:
     return Pipeline(spark, root, store_contests=False).elo.drop("date")
 
 
-def team_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return Pipeline(spark, root).snapshot
+def team_snapshot(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Each team's state after its last contest, or after its last one up to the ISO date ``as_of``."""
+    return Pipeline(spark, root, as_of=as_of).snapshot
 
 
 def pair_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -112,6 +115,19 @@ def elo_calibration(spark: SparkSession, root: str) -> DataFrame:
     return ratings.elo_calibration(p.elo, p.contests)
 
 
+def elo_forecast_log_loss(spark: SparkSession, root: str) -> DataFrame:
+    """How well ratings alone forecast results, per league: what a trained model has to beat."""
+    p = Pipeline(spark, root)
+    return ratings.elo_forecast_log_loss(p.elo, p.contests)
+
+
+def rating_trajectories(
+    spark: SparkSession, root: str, from_date: str | None = "2014-01-01", to_date: str | None = None
+) -> DataFrame:
+    """Each team's rating after every contest of a date range, for charts of form over time."""
+    return ratings.rating_trajectories(Pipeline(spark, root, store_contests=False).elo, from_date, to_date)
+
+
 def year_end_ratings(spark: SparkSession, root: str) -> DataFrame:
     return ratings.year_end_ratings(Pipeline(spark, root, store_contests=False).elo)
 
@@ -238,7 +254,7 @@ def seeded_bracket(spark: SparkSession, root: str) -> DataFrame:
 
 
 def favourite_bracket(spark: SparkSession, root: str) -> DataFrame:
-    return Pipeline(spark, root).favourites
+    return Pipeline(spark, root, store_contests=False).favourites
 
 
 def bracket_reach(spark: SparkSession, root: str) -> DataFrame:
@@ -312,17 +328,27 @@ def walk_forward_backtest(spark: SparkSession, root: str, spec: models.BoostingS
 
 
 def train_and_backtest(spark: SparkSession, root: str, spec: models.BoostingSpec = models.BoostingSpec()) -> DataFrame:
-    """Backtest report, then the final model and its importances written to the work folder."""
+    """The backtest report, written to a new run folder beside the final model and its feature importances.
+
+    The three parts are independent, so their fits run side by side.
+    """
     p = Pipeline(spark, root)
-    train = p.training
-    report = models.walk_forward_backtest(train, spec).persist()
-    report.count()
-    out = new_run_dir(spark, "train-and-backtest")
-    final = models.fit_calibrated(p.weighted, spec)
-    final.save(f"{out}/model")
-    models.feature_importance(models.fit_boosted(p.weighted, spec), spark).write.mode("overwrite").parquet(f"{out}/importance")
-    report.write.mode("overwrite").parquet(f"{out}/backtest")
-    return report
+    train, weighted, out = p.training, p.weighted, new_run_dir(spark, "train-and-backtest")
+
+    def backtest() -> DataFrame:
+        return store(models.walk_forward_backtest(train, spec), f"{out}/backtest")
+
+    def final_model() -> None:
+        models.fit_calibrated(weighted, spec).save(f"{out}/model")
+
+    def importances() -> None:
+        store(models.feature_importance(models.fit_boosted(weighted, spec), spark), f"{out}/importance")
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        report, *others = [pool.submit(part) for part in (backtest, final_model, importances)]
+        for part in others:
+            part.result()
+        return report.result()
 
 
 # --- whole forecast and exports ------------------------------------------------------ #

@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fixturecast.operators import brackets, cleaning, draws, features, pairs, profiles, ratings, standings, training
 from fixturecast.operators.sizing import join_settings
@@ -27,8 +28,13 @@ class Pipeline:
         min_year: int = training.MIN_YEAR,
         edition: int = 2026,
         store_contests: bool = True,
+        as_of: str | None = None,
     ):
-        """``store_contests=False`` suits jobs that read the contests once: the plan is used as is."""
+        """``store_contests=False`` suits jobs that read the contests once: the plan is used as is.
+
+        With ``as_of``, an ISO date, only contests up to that day exist.
+        """
+        self.as_of = as_of
         self.spark = spark
         self.store_contests = store_contests
         self.pair_forecasts: DataFrame | None = None
@@ -52,6 +58,8 @@ class Pipeline:
         for each reader.
         """
         plan = cleaning.clean_results(self.tables.match_results, self.tables.team_aliases)
+        if self.as_of is not None:
+            plan = plan.filter(plan.date <= F.lit(self.as_of).cast("date"))
         if not self.store_contests:
             return plan
         # Range partitions on (league, date) give each writer task a contiguous slice, so the

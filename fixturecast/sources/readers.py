@@ -9,9 +9,9 @@ name, because a single multi-file read binds columns by position.
 
 from __future__ import annotations
 
-import os
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,7 +33,8 @@ def normalise_headers(df: DataFrame, table: str) -> DataFrame:
 
 
 def _typed(col: Column, dtype: T.DataType) -> Column:
-    return col.cast(dtype) if not isinstance(dtype, T.StringType) else col.cast("string")
+    """``col`` as ``dtype``; text that doesn't state such a value becomes null."""
+    return col.try_cast(dtype)
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
@@ -93,8 +94,17 @@ def read_sources(spark: SparkSession, paths: list[str], table: str) -> DataFrame
 
     Paths that do not exist are skipped.
     """
-    frames = [read_table(spark, p, table) for p in paths if "://" in p or os.path.exists(p)]
-    return union_sources(frames)
+
+
+    def found(path: str) -> DataFrame | None:
+        try:
+            return read_table(spark, path, table)
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+
+    return union_sources([found(p) for p in paths])
 
 
 def discover_csv(spark: SparkSession, root: str, hints: tuple[str, ...] = ()) -> str:
