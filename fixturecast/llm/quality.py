@@ -1,9 +1,9 @@
 """Quality rules: signals of single texts, and lines that many documents of one host repeat.
 
-A boilerplate line stands in many documents of a host that otherwise have text of their own.
-Lines that are frequent only because whole documents were copied are not boilerplate: their
-documents share everything. Boilerplate lines are removed, and a document of which they leave
-too little is rejected.
+A boilerplate line stands in many documents of a host. A group of copies counts as one document,
+so lines that are frequent only because whole documents were copied are not boilerplate, and
+copies change nothing for the other documents of the host. Boilerplate lines are removed, and a
+document of which they leave too little is rejected.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fixturecast.llm import words as W
@@ -21,10 +21,10 @@ from fixturecast.session import new_run_dir, store
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 FEWEST_WORDS = 50
 MOST_REPEATED = 50  # percent of words in repeated windows of three
-# A line in more documents of a host than this is boilerplate if they have, on average, at
-# least this share of their words in lines that are not as frequent.
+# A line in more documents of a host than this is boilerplate; a group of copies counts as one.
 MOST_DOCUMENTS = 20
-OWN_SHARE = 0.5
+# Copies are as long as what most of them have in common, or at least by this share.
+COPIED = 0.9
 # A document is depleted when this share of its words is boilerplate.
 DEPLETED = 0.8
 
@@ -48,7 +48,7 @@ def repeated(owner: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def measure(column: pa.Array) -> tuple[dict[str, np.ndarray], pa.Array]:
-    """The SIGNALS of each text, and its lines that hold a word as (number of the line, hash, words)."""
+    """The SIGNALS of each text, and its lines that hold a word as (number, hash, words, whether it came before)."""
     t = W.Texts(column)
     data, offsets = t.data, t.offsets
     out = {"n_words": t.count, "n_symbols": sums(SYMBOLS[data], offsets)}
@@ -70,7 +70,8 @@ def measure(column: pa.Array) -> tuple[dict[str, np.ndarray], pa.Array]:
     opens, ends, first, last, owner, number = (x[real] for x in (opens, ends, first, last, owner, number))
     out["n_dup_lines"] = np.bincount(owner[repeated(owner, W.spans(data, opens, ends))[1]], minlength=len(t.count))
     normal = W.spans(t.words(), first, last).view(np.int64)  # the words alone: case and spacing don't matter
-    lines = pa.StructArray.from_arrays([pa.array(x) for x in (number, normal, last - first)], ["number", "line", "words"])
+    again = repeated(owner, normal)[1]
+    lines = pa.StructArray.from_arrays([pa.array(x) for x in (number, normal, last - first, again)], ["number", "line", "words", "again"])
     ranges = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(t.count)))])
     return out, pa.ListArray.from_arrays(pa.array(ranges, pa.int32()), lines)
 
@@ -89,7 +90,7 @@ def signals(docs: DataFrame) -> DataFrame:
     own = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("host"), F.xxhash64("text").alias("text_hash"), "text")
     kinds = ", ".join(f"{c} {own.schema[c].dataType.simpleString()}" for c in ("doc_id", "host", "text_hash"))
     counts = ", ".join(f"{s} long" for s in SIGNALS)
-    return own.mapInArrow(run, f"{kinds}, {counts}, lines array<struct<number: long, line: long, words: long>>")
+    return own.mapInArrow(run, f"{kinds}, {counts}, lines array<struct<number: long, line: long, words: long, again: boolean>>")
 
 
 def base_failed() -> Column:
@@ -99,17 +100,55 @@ def base_failed() -> Column:
 KEY = ["doc_id", "text_hash"]
 
 
+def grouped(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``copies``: the same value for all copies of a document, null for a document without any.
+
+    A document's key is its rarest shared line, but for a tenth of its shared words. The lines that
+    at least half of the holders of a key have in common are compared with the document: if both
+    are as long, but for a tenth, and half of its words stand in shared lines, it is a copy, also
+    where some of its lines were edited. Pages that share a template and have more than a tenth of
+    their words to themselves are no copies.
+    """
+    own = Window.partitionBy("host", *KEY)
+    ranked = lines.withColumn("held", F.sum("words").over(own.orderBy(F.desc("documents"), "line", "number")))
+    ranked = ranked.withColumn("shared", F.sum("words").over(own))
+    reached = F.when(F.col("held") >= COPIED * F.col("shared"), F.struct("held", "line"))
+    ranked = store(
+        ranked.withColumn("key", F.min(reached).over(own)["line"]).drop("held", "documents"),
+        new_run_dir(lines.sparkSession, "line-keys"),
+    )
+    keys = ranked.select("host", F.col("key").alias("line"), F.lit(True).alias("is_key")).distinct()
+    held = ranked.join(keys, ["host", "line"], "left")
+    held = held.withColumn("keys", F.collect_set(F.when(F.col("is_key"), F.col("line"))).over(own))
+    holders = F.count_if(~F.col("again"))
+    parts = held.select("host", "line", "words", "again", F.explode("keys").alias("key")).groupBy("host", "key", "line")
+    parts = parts.agg(holders.alias("holders"), (F.sum("words") / holders).alias("words"))
+    # All of them hold the key itself, so no line has more holders.
+    parts = parts.withColumn("most", F.max("holders").over(Window.partitionBy("host", "key"))).filter("2 * holders >= most")
+    # Different keys of one group of copies lead to the same lines, and so to the same value.
+    common = parts.groupBy("host", "key").agg(F.sum("words").alias("common"), F.bit_xor("line").alias("name"))
+    as_long = F.least("common", "n_words") >= COPIED * F.greatest("common", "n_words")
+    copies = F.when(as_long & (2 * F.col("shared") >= F.col("n_words")), F.col("name"))
+    return ranked.join(common, ["host", "key"]).withColumn("copies", copies).drop("common", "name", "key", "shared")
+
+
+def once(rows: DataFrame, *keys: str) -> DataFrame:
+    """``documents`` per ``keys`` of rows that stand for one document each; a group of copies counts as one."""
+    groups = rows.groupBy(*keys, "copies").agg(F.count(F.lit(1)).alias("n"))
+    return groups.groupBy(*keys).agg(F.sum(F.when(F.col("copies").isNull(), F.col("n")).otherwise(1)).alias("documents"))
+
+
 def boilerplate(measured: DataFrame, most: int = MOST_DOCUMENTS) -> DataFrame:
     """doc_id, text_hash, number, words: the boilerplate lines of each document that has any."""
+    spark = measured.sparkSession
     lines = measured.select(*KEY, "host", "n_words", F.inline("lines")).distinct()
     # A document counts once for a line, however often it repeats it.
-    documents = lines.select(*KEY, "host", "line").distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
-    frequent = documents.filter(F.col("documents") > most)
-    # Few lines are frequent: what follows is small beside the corpus.
-    common = store(lines.join(frequent, ["host", "line"]), new_run_dir(measured.sparkSession, "frequent-lines"))
-    own = common.groupBy(*KEY).agg((1 - F.sum("words") / F.first("n_words")).alias("own"))
-    template = common.join(own, KEY).groupBy("host", "line").agg(F.avg("own").alias("own")).filter(F.col("own") >= OWN_SHARE)
-    return common.join(template, ["host", "line"]).select(*KEY, "number", "words")
+    documents = lines.filter(~F.col("again")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
+    # Few lines stand in several documents: what follows is small beside the corpus.
+    shared = store(lines.join(documents.filter("documents > 1"), ["host", "line"]), new_run_dir(spark, "shared-lines"))
+    shared = store(grouped(shared), new_run_dir(spark, "grouped-lines"))
+    template = once(shared.filter(~F.col("again")), "host", "line").filter(F.col("documents") > most)
+    return shared.join(template, ["host", "line"]).select(*KEY, "number", "words")
 
 
 def judge(docs: DataFrame) -> DataFrame:

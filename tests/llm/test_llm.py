@@ -113,6 +113,28 @@ def test_quality_signals_and_boilerplate(spark):
     assert kept[0] == own[0] and kept[40] == copied[0] and 80 not in kept
 
 
+def words_of(name: str, count: int) -> str:
+    return " ".join(f"{name}w{j}" for j in range(count))
+
+
+def test_copies_count_once_for_boilerplate(spark):
+    notice = words_of("notice", 20)
+    own = [f"{words_of(f'own{i}', 100)}\n{notice}" for i in range(30)]
+    lines = [words_of(f"copied{k}", 20) for k in range(8)]
+    # Copies of one document that holds the notice; each has another word changed in one of its lines.
+    copies = ["\n".join([f"{t} edit{i}" if k == i % 8 else t for k, t in enumerate(lines)] + [notice]) for i in range(60)]
+    kept = {r["doc_id"]: r["text"] for r in quality.clean(documents(spark, own + copies)).collect()}
+    assert kept == {i: t.removesuffix(f"\n{notice}") for i, t in enumerate(own + copies)}
+    # With fewer other documents than make a template, the copies don't turn the notice into one.
+    few = own[:15] + copies
+    assert {r["doc_id"]: r["text"] for r in quality.clean(documents(spark, few)).collect()} == dict(enumerate(few))
+
+
+def test_pages_that_are_mostly_template_are_depleted(spark):
+    pages = [f"{words_of('menu', 85)}\n{words_of(f'page{i}', 15)}" for i in range(30)]
+    assert quality.clean(documents(spark, pages)).isEmpty()
+
+
 def test_toxicity_on_unseen_texts(spark):
     rng = random.Random(3)
     rows = [(i, " ".join([f"n{rng.randrange(200)}" for _ in range(30)] + ["nastyword"] * (i % 4 == 0)), int(i % 4 == 0)) for i in range(400)]
