@@ -21,7 +21,9 @@ from fixturecast.session import new_run_dir, store
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 FEWEST_WORDS = 50
 MOST_REPEATED = 50  # percent of words in repeated windows of three
-# A line in more documents of a host than this is boilerplate; a group of copies counts as one.
+# A line in more than this share of a host's documents, and in more than so many, is boilerplate.
+# A group of copies counts as one document.
+MOST_SHARE = 0.04
 MOST_DOCUMENTS = 20
 # Copies are as long as what most of them have in common, or at least by this share.
 COPIED = 0.9
@@ -138,7 +140,15 @@ def once(rows: DataFrame, *keys: str) -> DataFrame:
     return groups.groupBy(*keys).agg(F.sum(F.when(F.col("copies").isNull(), F.col("n")).otherwise(1)).alias("documents"))
 
 
-def boilerplate(measured: DataFrame, most: int = MOST_DOCUMENTS) -> DataFrame:
+def host_sizes(measured: DataFrame, shared: DataFrame) -> DataFrame:
+    """host, size: its documents; a group of copies counts as one."""
+    every = measured.select("host", *KEY).distinct().groupBy("host").agg(F.count(F.lit(1)).alias("rows"))
+    copied = shared.filter("copies IS NOT NULL").select("host", *KEY, "copies").distinct()
+    spare = copied.groupBy("host").agg((F.count(F.lit(1)) - F.count_distinct("copies")).alias("spare"))
+    return every.join(spare, "host", "left").select("host", (F.col("rows") - F.coalesce("spare", F.lit(0))).alias("size"))
+
+
+def boilerplate(measured: DataFrame, most: int = MOST_DOCUMENTS, share: float = MOST_SHARE) -> DataFrame:
     """doc_id, text_hash, number, words: the boilerplate lines of each document that has any."""
     spark = measured.sparkSession
     lines = measured.select(*KEY, "host", "n_words", F.inline("lines")).distinct()
@@ -148,6 +158,7 @@ def boilerplate(measured: DataFrame, most: int = MOST_DOCUMENTS) -> DataFrame:
     shared = store(lines.join(documents.filter("documents > 1"), ["host", "line"]), new_run_dir(spark, "shared-lines"))
     shared = store(grouped(shared), new_run_dir(spark, "grouped-lines"))
     template = once(shared.filter(~F.col("again")), "host", "line").filter(F.col("documents") > most)
+    template = template.join(host_sizes(measured, shared), "host").filter(F.col("documents") > share * F.col("size"))
     return shared.join(template, ["host", "line"]).select(*KEY, "number", "words")
 
 

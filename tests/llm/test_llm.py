@@ -130,6 +130,16 @@ def test_copies_count_once_for_boilerplate(spark):
     assert {r["doc_id"]: r["text"] for r in quality.clean(documents(spark, few)).collect()} == dict(enumerate(few))
 
 
+def test_boilerplate_is_a_share_of_the_host(spark):
+    line = words_of("notice", 10)
+    texts = [words_of(f"own{i}", 60) + f"\n{line}" * (i < 30) for i in range(1000)]
+    cut = {n: quality.judge(documents(spark, texts[:n])).filter("boilerplate_words > 0").count() for n in (100, 1000)}
+    assert cut == {100: 30, 1000: 0}
+    # Copies don't make the host larger.
+    copies = documents(spark, texts[:100] + texts[99:100] * 900)
+    assert quality.judge(copies).filter("boilerplate_words > 0").count() == 30
+
+
 def test_pages_that_are_mostly_template_are_depleted(spark):
     pages = [f"{words_of('menu', 85)}\n{words_of(f'page{i}', 15)}" for i in range(30)]
     assert quality.clean(documents(spark, pages)).isEmpty()
