@@ -76,4 +76,5 @@ def store(df, path: str, partition_by: list[str] | None = None):
     writer.parquet(path)
     back = df.sparkSession.read.parquet(path)
     # Partition values come back with inferred types; restore the written ones and the column order.
-    return back.select(*[back[c].cast(df.schema[c].dataType).alias(c) for c in df.columns])
+    typed = {c: back[c].cast(df.schema[c].dataType).alias(c) for c in partition_by or []}
+    return back.select(*[typed.get(c, back[c]) for c in df.columns])
