@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fixturecast.llm import bpe, chat, html_text, jaccard, packing, quality, sharding, tables, topk, toxicity, url_filter
+from fixturecast.llm import (
+    alignment, bpe, chat, html_text, jaccard, merkle, mixing, packing, quality, sharding, tables, topk, toxicity, url_filter,
+)
 from fixturecast.session import new_run_dir, store
 
 SHARDS = 40
@@ -100,3 +102,35 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The NEIGHBOURS best partners, by inner product, of every vector whose id is divisible by QUERY_SHARE."""
     vectors = topk.scaled(tables.read(spark, folder, "embeddings"), "vec_id", "embedding")
     return topk.search(vectors, vectors.filter(F.col("id") % QUERY_SHARE == 0), NEIGHBOURS)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, weighed by how common each pair is in the corpus."""
+    docs = tables.read(spark, folder, "documents")
+    return alignment.align(docs, bpe.vocabulary("byte_bpe_50k.json"), bpe.vocabulary("piece_bpe_32k.model"))
+
+
+def sealed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the dataset's Merkle tree, and whether an audit accepts it.
+
+    The audit is a drill: a seventh of the documents, by a checksum of their id, is altered in
+    ``n_chars`` before the root is worked out again from the row and its path.
+    """
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    altered = merkle.row_digest(*fields[:3], F.col("n_chars") + 1, fields[4])
+    drill = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    docs = tables.read(spark, folder, "documents").select("doc_id", "lang", merkle.row_digest(*fields).alias("sealed"), F.when(drill, altered).alias("found"))
+    sealed = merkle.seal(docs, F.col("sealed"), "lang", ["doc_id"])
+    folded = merkle.fold(F.coalesce("found", "leaf"), F.col("path"))
+    return sealed.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("path")), 256).alias("proof_sha256"), folded.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that a training mix takes of every document, with sources at their target weights."""
+    size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    docs = tables.read(spark, folder, "documents").select("doc_id", "source", size.alias("size"))
+    return mixing.mix(docs, "source", "size", "doc_id").select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies"
+    )
