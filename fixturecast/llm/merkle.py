@@ -83,10 +83,11 @@ def prove(nodes: DataFrame, fanout: int, finish: Callable[[DataFrame], DataFrame
 
     Once every tree is a single node, ``finish`` gives those columns by ``tree``.
     """
-    if nodes.filter("total > 1").isEmpty():
+    largest = nodes.agg(F.max("total")).first()[0] or 0
+    if largest <= 1:
         return nodes.join(finish(nodes), "tree")
     levels = 1
-    while fanout ** (levels + 1) <= BLOCK:
+    while fanout**levels < largest and fanout ** (levels + 1) <= BLOCK:
         levels += 1
     size = fanout**levels
     blocked = nodes.withColumn("_block", F.floor(F.col("place") / size))
