@@ -302,7 +302,7 @@ def feature_importance(spark: SparkSession, root: str, spec: models.BoostingSpec
     return models.feature_importance(models.fit_boosted(train, spec), spark)
 
 
-def _final_model(p: Pipeline, spec: models.BoostingSpec) -> models.CalibratedOutcomeModel:
+def _final_model(p: Pipeline, spec: models.BoostingSpec) -> models.OutcomeModel:
     return models.fit_calibrated(p.weighted, spec)
 
 
@@ -314,11 +314,11 @@ def predict_outcomes(spark: SparkSession, root: str, spec: models.BoostingSpec =
 
 
 def save_and_load_model(spark: SparkSession, root: str, spec: models.BoostingSpec = models.BoostingSpec()) -> DataFrame:
-    """Predictions of the final model after a save to the work folder and a load back."""
+    """Predictions of the final model after a save to the work folder and a load in a new session."""
     p = Pipeline(spark, root)
     path = new_run_dir(spark, "outcome-model")
     _final_model(p, spec).save(path)
-    loaded = models.CalibratedOutcomeModel.load(spark, path)
+    loaded = models.OutcomeModel.load(spark.newSession(), path)
     return loaded.predict(p.fixture_features).select("league_id", "home", "away", "p_home", "p_draw", "p_away")
 
 
@@ -330,25 +330,18 @@ def walk_forward_backtest(spark: SparkSession, root: str, spec: models.BoostingS
 def train_and_backtest(spark: SparkSession, root: str, spec: models.BoostingSpec = models.BoostingSpec()) -> DataFrame:
     """The backtest report, written to a new run folder beside the final model and its feature importances.
 
-    The three parts are independent, so their fits run side by side.
+    The models of all backtest folds, the final model and the one behind the importances grow
+    in the same passes over the training rows.
     """
     p = Pipeline(spark, root)
-    train, weighted, out = p.training, p.weighted, new_run_dir(spark, "train-and-backtest")
-
-    def backtest() -> DataFrame:
-        return store(models.walk_forward_backtest(train, spec), f"{out}/backtest")
-
-    def final_model() -> None:
-        models.fit_calibrated(weighted, spec).save(f"{out}/model")
-
-    def importances() -> None:
-        store(models.feature_importance(models.fit_boosted(weighted, spec), spark), f"{out}/importance")
-
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        report, *others = [pool.submit(part) for part in (backtest, final_model, importances)]
-        for part in others:
-            part.result()
-        return report.result()
+    train, out = p.weighted, new_run_dir(spark, "train-and-backtest")
+    folds = models.walk_forward_folds(train).orderBy("year").collect()  # one row per backtest year
+    weight = F.col("weight")
+    fits = [models.Fit(weight), models.Fit(weight, models.fold_count(train)), *models.backtest_fits(train, folds)]
+    plain, final, *tested = models.fit_all(train, fits, spec)
+    final.save(f"{out}/model")
+    store(models.feature_importance(plain, spark), f"{out}/importance")
+    return store(models.backtest_report(train, folds, tested), f"{out}/backtest")
 
 
 # --- whole forecast and exports ------------------------------------------------------ #

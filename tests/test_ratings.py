@@ -76,7 +76,7 @@ def test_quantiles_of_a_column_that_is_half_one_value(spark):
 
 
 def test_folds_hold_each_label_equally_often(spark):
-    rows = spark.range(200).select(F.col("id").alias("match_id"), F.when(F.col("id") < 4, 1).otherwise(F.col("id") % 2 * 2).cast("int").alias("label"))
+    rows = spark.range(200).select(F.col("id").alias("match_id"), F.when(F.col("id") < 4, 1).otherwise(F.col("id") % 2 * 2).cast("int").alias("label"), F.date_add(F.lit("2020-01-01"), (F.col("id") % 9).cast("int")).alias("date"))
     counts = models.with_folds(rows, 3).groupBy("label").pivot("fold", [0, 1, 2]).count().collect()
     assert sum(sum(r[1:]) for r in counts) == 200
     for r in counts:
