@@ -6,8 +6,6 @@ operators and returns it unexecuted; the caller decides how to run or write it.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +56,9 @@ def tournament_importance(spark: SparkSession, root: str) -> DataFrame:
 
 # --- profiles ------------------------------------------------------------ #
 def latest_team_profiles(spark: SparkSession, root: str) -> DataFrame:
-    return Pipeline(spark, root).latest_profiles
+    """The profiles table, written to this run's folder."""
+    p = Pipeline(spark, root)
+    return store(p.latest_profiles, f"{p.run_dir}/profiles")
 
 
 def attach_rank(spark: SparkSession, root: str) -> DataFrame:
@@ -201,7 +201,9 @@ def forecast_sanity(spark: SparkSession, root: str) -> DataFrame:
 
 # --- draw and groups ----------------------------------------------------------- #
 def clean_draw(spark: SparkSession, root: str) -> DataFrame:
-    return Pipeline(spark, root).clean_draw
+    """The draw table, written to this run's folder."""
+    p = Pipeline(spark, root)
+    return store(p.clean_draw, f"{p.run_dir}/slots")
 
 
 def resolve_draw_slots(spark: SparkSession, root: str) -> DataFrame:

@@ -9,15 +9,18 @@ name, because a single multi-file read binds columns by position.
 
 from __future__ import annotations
 
+import csv
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fixturecast.sources import schemas
 
+# What the CSV reader takes for a missing cell: a control character that no text consists of.
+NO_CELL = "\x01"
 SPACE_TO_UNDERSCORE = {"team_profiles", "draw_slots"}
 
 
@@ -68,10 +71,44 @@ def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(path), table)
 
 
+def _csv(spark: SparkSession) -> DataFrameReader:
+    """A reader for delimited text with a header row that leaves every cell as it is.
+
+    Quoted cells may hold line breaks, commas, doubled quotes and backslashes, so a file is
+    read by one task; split large feeds over several files. An empty cell is null, a quoted
+    empty cell is empty text.
+    """
+    return spark.read.options(header=True, inferSchema=False, mode="PERMISSIVE", multiLine=True, quote='"', escape='"', nullValue=NO_CELL)
+
+
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """One CSV feed with a header row; every cell is read as text, then cast by name."""
-    raw = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE").csv(path)
-    return conform(raw, table)
+    return conform(_csv(spark).csv(path), table)
+
+
+def read_folder(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """All CSV files below ``folder`` as one feed, whatever their headers' order, case and padding.
+
+    One pass over the first lines groups the files by header; each header is then read once,
+    bound by name, and the groups are united. Columns that a file lacks are null or get their
+    defaults. Raises FileNotFoundError if no file has a header.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
+    first = (
+        lines.filter("_metadata.file_block_start = 0").groupBy(F.col("_metadata.file_path").alias("path"))
+        .agg(F.first("value").alias("header"))  # the block's lines are read in order by one task
+    )
+    groups = first.groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths")).orderBy("header").collect()
+    frames = []
+    for header, paths in groups:
+        names = next(csv.reader([header.removeprefix("\ufeff").rstrip("\r")]), [])
+        schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
+        ending = "\r\n" if header.endswith("\r") else "\n"
+        reader = _csv(spark).options(recursiveFileLookup=True, lineSep=ending).schema(schema)
+        frames.append(conform(reader.csv(folder).filter(F.col("_metadata.file_path").isin(paths)), table))
+    if not frames:
+        raise FileNotFoundError(f"no file with a header below {folder}")
+    return union_sources(frames)
 
 
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
