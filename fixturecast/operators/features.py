@@ -102,11 +102,16 @@ def team_features(appearances: DataFrame, event: str = EVENT, form_n: int = FORM
     return out.drop(*[c for c in out.columns if c.startswith("__")])
 
 
+def counts_once() -> Column:
+    """1 for a side that stands for its contest among a pair's meetings: a contest of a team with itself has two sides but is one meeting."""
+    return F.when((F.col("team") == F.col("opponent")) & (F.col("side_ord") == 1), 0).otherwise(1)
+
+
 def head_to_head(appearances: DataFrame) -> DataFrame:
     """Per appearance: earlier meetings with this opponent (either venue) and the share this side won."""
     w = pair_window()
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    meetings = F.count("won").over(earlier)
+    meetings = F.coalesce(F.sum(counts_once()).over(earlier), F.lit(0))
     wins = F.sum(F.col("won").cast("long")).over(earlier)
     rate = F.when(meetings == 0, F.lit(0.5)).otherwise(wins / meetings)
     return appearances.withColumn("meetings", _self_away(meetings, w)).withColumn(
@@ -172,7 +177,7 @@ def team_snapshot(appearances: DataFrame, elo: DataFrame, event: str = EVENT) ->
 def pair_snapshot(appearances: DataFrame) -> DataFrame:
     """Per league and ordered pair that met: meetings, wins of the first team and its win share."""
     agg = appearances.groupBy("league_id", "team", "opponent").agg(
-        F.count("*").alias("meetings"), F.sum(F.col("won").cast("long")).alias("wins")
+        F.sum(counts_once()).alias("meetings"), F.sum(F.col("won").cast("long")).alias("wins")
     )
     return agg.withColumn("h2h_winrate", F.col("wins") / F.col("meetings"))
 

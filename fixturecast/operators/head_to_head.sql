@@ -8,7 +8,7 @@ WITH sides AS (
 ),
 framed AS (
     SELECT *,
-           count(*) OVER w AS m,
+           coalesce(sum(CASE WHEN team = opponent AND side = 'away' THEN 0 ELSE 1 END) OVER w, 0) AS m,
            coalesce(sum(CASE WHEN won THEN 1 ELSE 0 END) OVER w, 0) AS wins
     FROM sides
     WINDOW w AS (PARTITION BY league_id, team, opponent ORDER BY date, match_id, side_ord

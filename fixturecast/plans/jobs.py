@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fixturecast.operators import brackets, cleaning, features, models, names, pairs, profiles, ratings, runs, standings, training
+from fixturecast.operators import brackets, cleaning, features, hindcast, models, names, pairs, profiles, ratings, runs, standings, training
 from fixturecast.functions.probability import finish_status
 from fixturecast.plans.pipeline import Pipeline
 from fixturecast.session import new_run_dir, store
@@ -346,6 +346,12 @@ def train_and_backtest(spark: SparkSession, root: str, spec: models.BoostingSpec
     return store(models.backtest_report(train, folds, tested), f"{out}/backtest")
 
 
+def finals_hindcast(spark: SparkSession, root: str, spec: models.BoostingSpec = models.BoostingSpec()) -> DataFrame:
+    """Every contest of the past finals with the forecast it would have had on their eve."""
+    p = Pipeline(spark, root)
+    return hindcast.finals_hindcast(p.training, p.appearances, p.elo, p.attributes, spec)
+
+
 # --- whole forecast and exports ------------------------------------------------------ #
 def forecast_tournament(spark: SparkSession, root: str, spec: models.BoostingSpec = models.BoostingSpec()) -> DataFrame:
     """Raw results, profiles and draw to a per-team forecast, with the model's own pair forecasts.
