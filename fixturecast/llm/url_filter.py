@@ -9,12 +9,15 @@ corpus. Templates below half purity are rejected.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fixturecast.session import new_run_dir, store
+
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Levels of the tree; what a path has below them counts to its template at the last level.
-LEVELS = 3
+# Different segments at one place of a path before they become a wildcard.
 MOST_BRANCHES = 50
 SMOOTHING = 10.0
 CHANCE = 1.96  # standard errors
@@ -41,44 +44,40 @@ def fitting_rule(rules: dict[str, str]) -> Column:
     return found
 
 
-def templates(urls: DataFrame) -> DataFrame:
-    """Add t0 (empty) to t<LEVELS>, the templates of ``path`` at each level of its host's tree."""
-    segments = F.split(F.regexp_replace("path", "^/|/$", ""), "/")
-    out = urls.withColumn("t0", F.lit(""))
-    for level in range(1, LEVELS + 1):
-        segment = F.get(segments, F.lit(level - 1))
-        fixed = F.when(segment.rlike("[0-9]"), "*").otherwise(segment)
-        named = out.withColumn("_segment", F.coalesce(fixed, F.lit("")))
-        above = ["host", f"t{level - 1}"]
-        many = named.groupBy(*above).agg(F.approx_count_distinct("_segment").alias("_branches")).filter(F.col("_branches") > MOST_BRANCHES)
-        out = named.join(many, above, "left").withColumn(
-            f"t{level}",
-            F.when(F.col("_segment") == "", F.col(above[1])).otherwise(
-                F.concat(above[1], F.lit("/"), F.when(F.col("_branches").isNotNull(), "*").otherwise(F.col("_segment")))
-            ),
-        ).drop("_segment", "_branches")
-    return out
-
-
-def purities(placed: DataFrame) -> DataFrame:
-    """host, t<LEVELS> and ``purity`` of each template, from rows with ``good`` (true, false or null)."""
-    levels = [f"t{i}" for i in range(LEVELS + 1)]
-    tree = placed.groupBy("host", *levels).agg(F.count("good").alias("n"), F.count_if("good").alias("good"))
+def shape(path: Column) -> Column:
+    """The segments of a path, those with digits as ``*``."""
+    return F.array_remove(F.transform(F.split(path, "/"), lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s)), "")
+
+
+def template_tree(labelled: DataFrame) -> DataFrame:
+    """``template`` and ``purity`` of every host and shape, from rows with host, shape and ``good`` (true, false or null).
+
+    Pages are counted by host and shape once. From the host down, each level of that small table
+    is stored and read by the next, until no template with labelled pages has longer paths.
+    """
+    spark = labelled.sparkSession
+    counted = labelled.groupBy("host", "shape").agg(F.count("good").alias("n"), F.count_if("good").alias("good"))
+    tree = store(counted.withColumns({"template": F.lit(""), "purity": F.lit(None).cast("double")}), new_run_dir(spark, "url-shapes"))
     total = tree.agg(F.sum("n"), F.sum("good")).first()
     prior = (total[1] or 0) / total[0] if total[0] else 1.0
-    # From the host down: a branch keeps its own figures only if they differ from those above beyond chance.
-    for level in levels:
-        sums = tree.groupBy("host", level).agg(F.sum("n").alias("_n"), F.sum("good").alias("_good"))
-        tree = tree.join(sums, ["host", level])
+    place, level, done = ["host", "template"], 0, []
+    while True:
+        sums = tree.groupBy(*place).agg(F.sum("n").alias("_n"), F.sum("good").alias("_good"))
+        # A branch keeps its own figures only if they differ from those above beyond chance.
         own = (F.col("_good") + SMOOTHING * prior) / (F.col("_n") + SMOOTHING)
-        if level == "t0":
-            tree = tree.withColumn("purity", own)
-        else:
-            error = F.sqrt(F.col("purity") * (1 - F.col("purity")) / F.col("_n"))
-            apart = (F.col("_n") > 0) & (F.abs(F.col("_good") / F.col("_n") - F.col("purity")) > CHANCE * error)
-            tree = tree.withColumn("purity", F.when(apart, own).otherwise(F.col("purity")))
-        tree = tree.drop("_n", "_good")
-    return tree.select("host", levels[-1], "purity").distinct()
+        error = F.sqrt(F.col("purity") * (1 - F.col("purity")) / F.col("_n"))
+        apart = F.col("purity").isNull() | ((F.col("_n") > 0) & (F.abs(F.col("_good") / F.col("_n") - F.col("purity")) > CHANCE * error))
+        judged = tree.join(sums, place).withColumn("purity", F.when(apart, own).otherwise(F.col("purity")))
+        judged = store(judged, new_run_dir(spark, "url-templates"))
+        goes_on = (F.col("_n") > 0) & (F.size("shape") > level)
+        done.append(judged.filter(~goes_on).select("host", "shape", "template", "purity"))
+        rest = judged.filter(goes_on).drop("_n", "_good").withColumn("_segment", F.get("shape", F.lit(level)))
+        if rest.isEmpty():
+            return reduce(DataFrame.union, done)
+        many = rest.groupBy(*place).agg(F.count_distinct("_segment").alias("_branches")).filter(F.col("_branches") > MOST_BRANCHES)
+        segment = F.when(F.col("_branches").isNotNull(), "*").otherwise(F.col("_segment"))
+        tree = rest.join(many, place, "left").withColumn("template", F.concat("template", F.lit("/"), segment)).drop("_segment", "_branches")
+        level += 1
 
 
 def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
@@ -86,17 +85,19 @@ def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
 
     ``good`` is a page's label, null for most. ``rules`` maps a host and path start to its
     verdict; the longest fitting one decides. A url that is null or without ``://`` has an
-    empty host and path and is judged with the others of that kind.
+    empty host and path and is judged with the others of that kind. Repeated rows count each;
+    columns of ``pages`` with the names of results are replaced.
     """
+    pages = pages.drop("host", "path", "rule", "template", "purity", "verdict")
     parted = pages.withColumns({"host": host(F.col("url")), "path": path(F.col("url"))})
-    placed = templates(parted)
-    last = f"t{LEVELS}"
+    parted = parted.withColumn("_shape", shape(F.col("path")))
+    found = template_tree(parted.select("host", F.col("_shape").alias("shape"), "good")).withColumnRenamed("shape", "_shape")
     by_rule = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         by_rule = F.when(F.col("rule") == rule, verdict).otherwise(by_rule)
     return (
-        placed.join(purities(placed), ["host", last], "left")
+        parted.join(found, ["host", "_shape"])
         .withColumn("rule", fitting_rule(rules))
         .withColumn("verdict", F.coalesce(by_rule, F.when(F.col("purity") < LEAST_PURITY, "block").otherwise("allow")))
-        .select(*pages.columns, "host", "path", "rule", F.col(last).alias("template"), "purity", "verdict")
+        .select(*pages.columns, "host", "path", "rule", "template", "purity", "verdict")
     )

@@ -185,6 +185,16 @@ def test_url_rules_and_templates(spark):
     assert by_url["http://h.com/spam/999"][3] == "block" and by_url["http://h.com/news/999"][3] == "allow"
 
 
+def test_verdicts_part_at_any_depth(spark):
+    urls = [(f"http://h.com/a/b/c/d/{kind}/{i}", kind == "news") for kind, n in (("news", 60), ("spam", 40)) for i in range(n)]
+    urls += [("http://h.com/a/b/c/d/spam/x/y", None), ("http://h.com/a/b/c/d/news/x/y", None)]
+    found = url_filter.judge(spark.createDataFrame([(*u, "kept") for u in urls], "url string, good boolean, path string"), {}).collect()
+    assert len(found) == len(urls)
+    assert all(r["verdict"] == ("block" if "spam" in r["url"] else "allow") for r in found)
+    empty = spark.createDataFrame([], "url string, good boolean")
+    assert url_filter.judge(empty, {}).isEmpty()
+
+
 def test_main_text():
     page = """<html><head><title>t</title></head><body><header>Top</header><nav><a href=x>Home</a></nav><div class="ad">Buy</div>
     <article><h1>Head</h1><p>First &amp; <b>bo</b>ld  text<br>goes on for a while.<p>Second one</article>
