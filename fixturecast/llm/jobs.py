@@ -40,9 +40,13 @@ def held_out() -> Column:
 
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str):
-    """The toxicity model of the labelled documents that are not held out."""
+    """The toxicity model of the labelled documents that are not held out.
+
+    The labels are drawn first: their number is bounded, so they are broadcast and no other text moves.
+    """
     labels = tables.read(spark, folder, "labels").filter(~held_out()).select("doc_id", F.col("toxic").alias("label"))
-    return toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    drawn = docs.select("doc_id", "text").join(F.broadcast(toxicity.draw(labels)), "doc_id")
+    return toxicity.fit(store(drawn, new_run_dir(spark, "labelled-texts")))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

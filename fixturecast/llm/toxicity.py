@@ -91,19 +91,24 @@ class Machine:
             self.factors -= move[:size, 1:]
 
 
-def fit(labelled: DataFrame, most: int = MOST_LABELLED) -> Machine | None:
-    """Fit on columns text, label (0 or 1) and doc_id, on about ``most`` rows when there are more.
+def draw(labels: DataFrame, most: int = MOST_LABELLED) -> DataFrame:
+    """About ``most`` rows of ``labels`` (doc_id, label), drawn by a hash of their ids; all if there are fewer."""
+    rows = labels.filter(F.col("label").isin(0, 1))
+    share = min(1.0, most / max(1, rows.count()))
+    return rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+
+
+def fit(labelled: DataFrame) -> Machine | None:
+    """Fit on columns text and label (0 or 1) of a bounded number of rows, see ``draw``.
 
     Rows without a label are left out. With no row of one of the labels there is nothing
-    to tell apart, and the result is None. Only counts and the selected terms of the drawn
-    rows reach the driver.
+    to tell apart, and the result is None. Only counts and the selected terms of the
+    rows reach the driver. ``labelled`` is read three times: hand in a stored table.
     """
-    rows = labelled.filter(F.col("label").isin(0, 1))
-    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    drawn = labelled.filter(F.col("label").isin(0, 1)).select("text", "label")
+    counts = {r["label"]: r["count"] for r in drawn.groupBy("label").count().collect()}
     if len(counts) < 2:
         return None
-    share = min(1.0, most / sum(counts.values()))
-    drawn = rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))).select("text", "label")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((2, BUCKETS), np.int64)
@@ -116,7 +121,7 @@ def fit(labelled: DataFrame, most: int = MOST_LABELLED) -> Machine | None:
         held = np.flatnonzero(seen.sum(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (held, seen[0, held], seen[1, held])], ["bucket", "clean", "toxic"])
 
-    n0, n1 = (F.lit(float(max(1, share * counts[label]))) for label in (0, 1))
+    n0, n1 = (F.lit(float(counts[label])) for label in (0, 1))
     seen = drawn.mapInArrow(count, "bucket long, clean long, toxic long").groupBy("bucket").agg(F.sum("clean").alias("a"), F.sum("toxic").alias("b"))
     # Chi-squared of a two-by-two table, corrected for small counts: how far a bucket's share of toxic texts is from the corpus's.
     n, held = n0 + n1, F.col("a") + F.col("b")
