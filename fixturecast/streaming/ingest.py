@@ -118,7 +118,9 @@ def stream_features(
                 return
         except AnalysisException:
             return
-        first = segment.groupBy("league_id").agg(F.min("date").alias("__from"))
+        # A corrected contest also changes the rows after its old place.
+        touched = segment.select(F.col("league_id").cast("long").alias("league_id"), "date").union(store.changed_since(batch_id - 1))
+        first = touched.groupBy("league_id").agg(F.min("date").alias("__from"))
         history = store.read().join(first.select("league_id"), "league_id", "left_semi")
         attrs = profiles.team_attributes(profiles.teams_played(history), latest_profiles, zone_members, zone_strengths)
         feats = training.contest_features(history, attrs)

@@ -11,11 +11,12 @@ import datetime as dt
 import pytest
 
 from pyspark.sql import functions as F
-from fixturecast.operators import features
+from fixturecast.operators import features, profiles, training
 from fixturecast.operators.cleaning import contest_appearances
 from fixturecast.operators.ratings import elo_ratings
 from fixturecast.session import new_run_dir
 from fixturecast.sources.schemas import MATCH_RESULTS
+from fixturecast.streaming import ingest
 from fixturecast.streaming.incremental import SnapshotKeeper
 from fixturecast.streaming.state import snapshot_from_state, build_state
 from fixturecast.streaming.store import ContestStore
@@ -113,3 +114,36 @@ def test_junk_batches_and_interrupted_commits(spark, tmp_path):
     (tmp_path / "commits" / "batch_id=1" / "_temporary").mkdir(parents=True)  # what a stop in the middle of a commit leaves
     assert store.merge(1, feed(spark, range(4)), aliases)
     assert store.read().count() == 4
+
+
+def test_corrected_results_reach_the_state(spark, aliases, tmp_path):
+    corrections = [
+        (1, 1, "2020-01-01", "Atlantis", "Borduria", "0", "5", "Friendly", 3),  # another score
+        (3, 1, "2020-02-20", "Dorland", "Elbonia", "1", "3", "Cup", 3),  # another league and date
+    ]
+    keeper, whole = (SnapshotKeeper(spark, str(tmp_path / name)) for name in ("corrected", "whole"))
+    for i, rows in enumerate([BATCH0, BATCH1, corrections]):
+        keeper.apply(i, _raw(spark, rows), aliases)
+    whole.apply(0, _raw(spark, [*corrections, *BATCH0[1:2], *BATCH1]), aliases)
+    assert sorted(map(str, keeper.team_snapshot().collect())) == sorted(map(str, whole.team_snapshot().collect()))
+    assert sorted(map(str, keeper.pair_snapshot().collect())) == sorted(map(str, whole.pair_snapshot().collect()))
+    assert {r["team"]: r["matches"] for r in keeper.team_snapshot().collect()}["Dorland"] == 1
+
+
+def test_corrected_results_reach_the_feature_stream(spark, aliases, tmp_path):
+    batches = [BATCH0, BATCH1, [(1, 1, "2020-02-15", "Atlantis", "Borduria", "0", "5", "Friendly", 3)]]
+    for i, rows in enumerate(batches):
+        _raw(spark, rows).coalesce(1).write.parquet(str(tmp_path / f"batch{i}"))
+    shared = [
+        spark.createDataFrame([], "league_id long, team string, version int, rank double, squad_total_market_value_eur double"),
+        spark.createDataFrame([], "team string, zone string"), spark.createDataFrame([], "zone string, strength double"),
+    ]
+    (tmp_path / "source").mkdir()
+    for i in range(3):  # each batch is one more file of the source folder
+        (file,) = (tmp_path / f"batch{i}").glob("*.parquet")
+        (tmp_path / "source" / f"{i}.parquet").write_bytes(file.read_bytes())
+        sink = ingest.stream_features(spark, str(tmp_path / "source"), str(tmp_path / "work"), str(tmp_path / "progress"), aliases, *shared)
+    contests = ContestStore(spark, str(tmp_path / "work" / "contests")).read()
+    attributes = profiles.team_attributes(profiles.teams_played(contests), *shared)
+    want = training.contest_features(contests, attributes)
+    assert sorted(map(str, sink.read().collect())) == sorted(map(str, want.collect()))
