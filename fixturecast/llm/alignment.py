@@ -74,17 +74,22 @@ class Aligner:
         whole = self.a.keeps(a, a_sizes, raw) & self.b.keeps(b, b_sizes, raw) & np.array([bool(t) for t in texts])
         a, b = a[np.repeat(whole, a_sizes)].astype(np.int64), b[np.repeat(whole, b_sizes)]
         a_sizes, b_sizes = a_sizes * whole, b_sizes * whole
-        a_end, b_end = np.cumsum(self.a.length[a]), np.cumsum(self.b.length[b])
-        # The bytes between two cuts of either side belong to one token of each: they are one link.
-        cut = np.union1d(a_end, b_end)
-        a_at, b_at = np.searchsorted(a_end, cut), np.searchsorted(b_end, cut)
-        both = (a_end[a_at] == cut) & (b_end[b_at] == cut)
+        # Which bytes end a token of either side. The bytes between two cuts belong to one token of each: they are one link.
+        a_ends, b_ends = np.zeros((2, self.a.length[a].sum() + 1), bool)
+        a_ends[np.cumsum(self.a.length[a])] = True
+        b_ends[np.cumsum(self.b.length[b])] = True
+        cut = np.flatnonzero(a_ends | b_ends)
+        a_cut, b_cut = a_ends[cut], b_ends[cut]
+        both = a_cut & b_cut
+        a_at, b_at = np.cumsum(a_cut) - a_cut, np.cumsum(b_cut) - b_cut
         owner = np.repeat(np.arange(len(texts)), a_sizes)[a_at]
         links, groups = (np.bincount(o, minlength=len(texts)) for o in (owner, owner[both]))
         pairs, times = np.unique((owner * len(self.a.length) + a[a_at]) * len(self.b.length) + b[b_at], return_counts=True)
         pairs, pair_b = np.divmod(pairs, len(self.b.length))
         pair_owner, pair_a = np.divmod(pairs, len(self.a.length))
-        shown = self.shown(a, b, a_end, b_end, cut[both], np.cumsum(a_sizes + b_sizes))
+        group = np.cumsum(both) - both
+        closes = a_at[both] + 1, b_at[both] + 1
+        shown = self.shown(a, b, group[a_cut], group[b_cut], both[a_cut], both[b_cut], closes, np.cumsum(a_sizes + b_sizes))
         ends = np.searchsorted(pair_owner, np.arange(len(texts) + 1))
         for i, (start, end, text) in enumerate(zip(ends, ends[1:], shown)):
             yield {
@@ -93,16 +98,19 @@ class Aligner:
                 "a": pair_a[start:end], "b": pair_b[start:end], "times": times[start:end],
             }
 
-    def shown(self, a, b, a_end, b_end, group_end, text_end) -> Iterator[bytes]:
-        """Each text's groups, such as ``a1,a2|b1;a3|b2,b3``."""
-        a_group, b_group = np.searchsorted(group_end, a_end), np.searchsorted(group_end, b_end)
+    def shown(self, a, b, a_group, b_group, a_last, b_last, closes, text_end) -> Iterator[bytes]:
+        """Each text's groups, such as ``a1,a2|b1;a3|b2,b3``.
+
+        ``closes`` holds, for each group, the number of tokens of either side up to its end.
+        """
         out = np.empty(len(a) + len(b), object)
         # A token comes after those of its own side before it and those of the other side in earlier groups.
-        out[np.arange(len(a)) + np.searchsorted(b_group, a_group)] = self.a.shown[a, (group_end[a_group] == a_end).astype(int)]
-        b_place = np.arange(len(b)) + np.searchsorted(a_group, b_group, "right")
-        sign = np.where(group_end[b_group] == b_end, 2, 0)
-        sign[np.isin(b_place + 1, text_end)] = 3
-        out[b_place] = self.b.shown[b, sign]
+        b_before = np.concatenate([[0], closes[1]])[a_group]
+        out[np.arange(len(a)) + b_before] = self.a.shown[a, a_last.astype(int)]
+        b_place = np.arange(len(b)) + closes[0][b_group]
+        is_end = np.zeros(len(out) + 1, bool)
+        is_end[text_end] = True
+        out[b_place] = self.b.shown[b, np.where(is_end[b_place + 1], 3, b_last * 2)]
         for start, end in zip(np.concatenate([[0], text_end]), text_end):
             yield b"".join(out[start:end].tolist())
 
