@@ -182,11 +182,13 @@ def judge(docs: DataFrame) -> DataFrame:
 
 def clean(docs: DataFrame) -> DataFrame:
     """The documents that ``judge`` keeps, without their boilerplate lines; ``n_chars``, if there, is counted anew."""
-    verdict = judge(docs).select(F.col("doc_id").alias("_doc_id"), "text_hash", "kept", "boilerplate_lines").dropDuplicates(["_doc_id", "text_hash"])
-    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("text_hash"))
-    left = F.filter(F.split("text", "\n"), lambda line, number: ~F.array_contains("boilerplate_lines", number.cast("long")))
-    kept = docs.join(verdict.filter("kept"), same)
-    kept = kept.withColumn("text", F.when(F.col("boilerplate_lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
+    # Names that no column of ``docs`` has, so that extra columns pass through.
+    names = {c: f"__{c}" for c in ("doc_id", "text_hash", "kept", "boilerplate_lines")}
+    verdict = judge(docs).select(*(F.col(c).alias(n) for c, n in names.items())).dropDuplicates(["__doc_id", "__text_hash"])
+    same = F.col("doc_id").eqNullSafe(F.col("__doc_id")) & (F.xxhash64("text") == F.col("__text_hash"))
+    left = F.filter(F.split("text", "\n"), lambda line, number: ~F.array_contains("__boilerplate_lines", number.cast("long")))
+    kept = docs.join(verdict.filter("__kept"), same)
+    kept = kept.withColumn("text", F.when(F.col("__boilerplate_lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return kept.select(*docs.columns)

@@ -59,7 +59,7 @@ def test_packing_is_gapless_and_equals_best_fit(spark, capacity):
     rows = packing.pack_documents(documents(spark, texts), folder("word_bpe_49k.json"), capacity).collect()
     for doc, own in itertools.groupby(sorted(rows, key=lambda r: (r["doc_id"], r["piece"])), lambda r: r["doc_id"]):
         own = list(own)
-        ids = [i for r in own for i in np.frombuffer(r["tokens"], "<u4").tolist()]
+        ids = [i for r in own for i in np.frombuffer(r["tokens"], "<u2").tolist()]
         assert ids == library.encode(texts[doc] or "", add_special_tokens=False).ids + [packing.END_OF_DOCUMENT]
         assert all(r["length"] == capacity for r in own[:-1])
     for _, own in itertools.groupby(sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])), lambda r: r["sequence_id"]):
