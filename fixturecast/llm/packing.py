@@ -173,13 +173,14 @@ def load(path: str) -> Words:
     return Words(path)
 
 
-def token_pieces(docs: DataFrame, path: str, capacity: int = CAPACITY) -> DataFrame:
+def token_pieces(docs: DataFrame, path: str, capacity: int = CAPACITY, id_type: str = "<u4") -> DataFrame:
     """Cut each document's tokens into pieces of at most ``capacity`` ids.
 
     ``path`` is a tokenizer file that keeps no white space and joins nothing across it, so
     a text's ids are those of its words. A document is its text's ids and END_OF_DOCUMENT;
     a null or empty text is that one id. Returns doc_id, piece (from 0), start, length and
-    tokens (binary: unsigned 32-bit little-endian ids). Only documents above the capacity are cut.
+    tokens (binary: ids of ``id_type``, by default unsigned 32-bit little-endian integers). Only
+    documents above the capacity are cut.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +192,7 @@ def token_pieces(docs: DataFrame, path: str, capacity: int = CAPACITY) -> DataFr
                 ids, sizes = words.encode(part)
                 rows, ends = [], np.cumsum(sizes)
                 for doc, a, b in zip(range(done, done + len(part)), ends - sizes, ends):
-                    own = np.append(ids[a:b], END_OF_DOCUMENT).astype("<u4")
+                    own = np.append(ids[a:b], END_OF_DOCUMENT).astype(id_type)
                     rows += [(doc, i // capacity, i, own[i : i + capacity]) for i in range(0, len(own), capacity)]
                 done += len(part)
                 doc, piece, start, own = zip(*rows)
@@ -207,8 +208,10 @@ def token_pieces(docs: DataFrame, path: str, capacity: int = CAPACITY) -> DataFr
 def pack_documents(docs: DataFrame, path: str, capacity: int = CAPACITY) -> DataFrame:
     """Tokenize, cut and pack documents: the pieces with their tokens, ``sequence_id`` and ``offset``.
 
-    The pieces are written to the session's shared folder once and read from there. A
-    sequence is its pieces' tokens in the order of ``offset``.
+    Tokens are unsigned little-endian ids of 16 bits, or of 32 if the vocabulary needs them. The
+    pieces are written to the session's shared folder once and read from there. A sequence is
+    its pieces' tokens in the order of ``offset``.
     """
-    pieces = token_pieces(docs, path, capacity)
+    id_type = "<u2" if load(path).tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+    pieces = token_pieces(docs, path, capacity, id_type)
     return pack(store(pieces, new_run_dir(docs.sparkSession, "token-pieces")), capacity)
