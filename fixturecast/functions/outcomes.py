@@ -21,7 +21,9 @@ def parse_score(col: Column) -> Column:
     """A score cell read as a number and truncated toward zero; null when absent, not numeric or not finite."""
     # A double-to-int cast truncates toward zero; as a try_cast it is null for
     # NaN, the infinities and values beyond the int range.
-    return strip_ws(col).try_cast("double").try_cast("int")
+    # A cast also takes type suffixes and hexadecimals (``2d``, ``0x1p3``), which no score is.
+    text = strip_ws(col)
+    return F.when(~text.rlike("[dDfFxX]"), text.try_cast("double").try_cast("int"))
 
 
 def score_is_bad(col: Column) -> Column:

@@ -25,6 +25,11 @@ def test_parse_date_rejects_impossible_and_blank(spark):
     assert got == [dt.date(2019, 2, 28), None, None, None, None, None, dt.date(2020, 1, 5)]
 
 
+def test_scores_have_no_type_suffix(spark):
+    df = spark.createDataFrame([("2d",), ("3f",), ("0x1p3",), (" 2.7 ",), ("4",), (None,)], "s string")
+    assert [r[0] for r in df.select(parse_score(F.col("s"))).collect()] == [None, None, None, 2, 4, None]
+
+
 def test_parse_score_truncates_and_rejects_junk(spark):
     cells = ["2", " 3 ", "2.7", "2.0", "NA", "NaN", "-", "", None, "inf", "-1.5"]
     df = spark.createDataFrame([(c,) for c in cells], "s string")
