@@ -7,14 +7,21 @@ and little else; those shingles are indexed in pairs. The prefix is extended by
 shingles as there are classes of frequent shingles, so that two similar sets share a rare
 shingle or, by the pigeonhole principle, two frequent ones of one class: no link is lost.
 
-Sets that share a key meet under the smallest of them and are compared there, in tiles of
-bounded size, on all their shingles. A tile returns a spanning forest of its links. Equal
-sets are one set throughout, so exact copies cost nothing beyond the first step.
+Sets that share a key meet under the smallest of them, where sketches tell most of them
+apart. A sketch holds, for each bucket of shingle hashes, whether a set has an odd number of
+shingles there. Two sets differ by at least as many shingles as their sketches have different
+bits, so a pair whose sketches differ too much can't be similar. What remains falls into small
+groups, and only there are sets compared on all their shingles; each set is sent to its group once.
+
+Both comparisons run in tiles of bounded size, and a tile returns a spanning forest of its
+links. Equal sets are one set throughout, so exact copies cost nothing beyond the first step.
+Shingles are compared by KEPT_BYTES of a hash: of two sets of a thousand shingles each, one pair
+in a million finds a shingle too many in common, which matters only at the very threshold.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +37,8 @@ UNDER, OVER = 4, 5
 # Shingles that tasks counted this often are frequent: the MOST_FREQUENT of them, from COUNTERS in each task.
 FREQUENT, MOST_FREQUENT, COUNTERS = 4, 1 << 17, 1 << 22
 TILE = 512
-# A list of document ids is broadcast up to this many rows, 16 MB.
-MOST_BROADCAST = 2_000_000
+# The least bits of a sketch, and how many of them are compared at once.
+SKETCH_BITS, BITS_AT_ONCE = 64, 1 << 14
 # Bytes of a shingle's hash that are compared.
 KEPT_BYTES = 5
 
@@ -66,22 +73,38 @@ class Sets:
         first[np.unique(self.id, return_index=True)[1]] = True
         return first & (self.size > 0)
 
+    def sketches(self) -> pa.Array:
+        """Per set a bit for each value of a hash modulo a power of two that is no less than the set's size."""
+        bits = sketch_bits(self.size)
+        end = np.cumsum(bits)
+        place = (end - bits)[self.owner] + (self.hashes & (bits[self.owner] - 1).astype(np.uint64)).astype(np.int64)
+        odd = (np.bincount(place, minlength=int(end[-1]) if len(end) else 0) & 1).astype(np.uint8)
+        offsets = np.concatenate([[0], end // 8]).astype(np.int32)
+        data = np.packbits(odd, bitorder="little")
+        return pa.Array.from_buffers(pa.binary(), len(bits), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def sketch_bits(size: np.ndarray) -> np.ndarray:
+    """Bits in the sketch of a set: none if it is empty."""
+    bits = 1 << np.ceil(np.log2(np.maximum(size, SKETCH_BITS))).astype(np.int64)
+    return np.where(size > 0, bits, 0)
+
 
 def batch_of(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()], list(columns))
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and set_id (equal for equal sets) of each row."""
+    """doc_id, n_shingles, set_id (equal for equal sets) and sketch of each row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in W.parts(batch):
                 sets = Sets(part.column("text"))
-                yield batch_of(doc_id=part.column("doc_id"), n_shingles=sets.size, set_id=sets.id)
+                yield batch_of(doc_id=part.column("doc_id"), n_shingles=sets.size, set_id=sets.id, sketch=sets.sketches())
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_shingles long, set_id long")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_shingles long, set_id long, sketch binary")
 
 
 def frequent_shingles(docs: DataFrame) -> np.ndarray:
@@ -170,25 +193,52 @@ def packed(hashes: np.ndarray) -> bytes:
     return (hashes >> np.uint64(64 - 8 * KEPT_BYTES)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEPT_BYTES].tobytes()
 
 
-def links(ids: np.ndarray, bodies: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """A spanning forest of the links between sets: every linked pair is connected by it."""
-    size = np.array([len(b) // KEPT_BYTES for b in bodies])
-    owner = np.repeat(np.arange(len(ids)), size)
+def similar(size: np.ndarray, bodies: list[bytes]) -> np.ndarray:
+    """Which sets link, as a matrix, from all their shingles."""
+    owner = np.repeat(np.arange(len(size)), size)
     wide = np.zeros((len(owner), 8), np.uint8)
     wide[:, :KEPT_BYTES] = np.frombuffer(b"".join(bodies), np.uint8).reshape(-1, KEPT_BYTES)
     _, column, count = np.unique(wide.view("<u8").ravel(), return_inverse=True, return_counts=True)
     shared = count[column] > 1
     column, owner = (np.cumsum(count > 1) - 1)[column[shared]], owner[shared]
-    both = np.zeros((len(ids), len(ids)), np.float32)
+    both = np.zeros((len(size), len(size)), np.float32)
     order = np.argsort(column, kind="stable")
     column, owner = column[order], owner[order]
-    step = 1 << 14
-    for a in range(0, int(column[-1]) + 1 if len(column) else 0, step):
-        x, y = np.searchsorted(column, [a, a + step])
-        holds = np.zeros((len(ids), step if len(column) > step else int(column[-1]) + 1 - a), np.float32)
+    for a in range(0, int(column[-1]) + 1 if len(column) else 0, BITS_AT_ONCE):
+        x, y = np.searchsorted(column, [a, a + BITS_AT_ONCE])
+        holds = np.zeros((len(size), min(BITS_AT_ONCE, int(column[-1]) + 1 - a)), np.float32)
         holds[owner[x:y], column[x:y] - a] = 1
         both += holds @ holds.T
-    linked = OVER * both >= UNDER * (size[:, None] + size - both)
+    return OVER * both >= UNDER * (size[:, None] + size - both)
+
+
+def perhaps_similar(size: np.ndarray, sketches: list[bytes]) -> np.ndarray:
+    """Which sets may link, as a matrix: every pair that ``similar`` finds, and few others.
+
+    Sets of a and b shingles link if they differ by at most (a + b) / 9 of them. Sets that similar
+    have sketches of one length, or of two that follow each other; the longer one is folded then.
+    """
+    bits = sketch_bits(size)
+    may = np.zeros((len(size), len(size)), bool)
+    for length in np.unique(bits):
+        at = np.flatnonzero((bits == length) | (bits == 2 * length))
+        differ = np.zeros((len(at), len(at)), np.float32)
+        for a in range(0, length // 8, BITS_AT_ONCE // 8):
+            b = min(a + BITS_AT_ONCE // 8, length // 8)
+            rows = np.zeros((len(at), b - a), np.uint8)
+            for row, one in enumerate(at):
+                held = np.frombuffer(sketches[one], np.uint8)
+                rows[row] = held[a:b] if bits[one] == length else held[a:b] ^ held[length // 8 + a : length // 8 + b]
+            odd = np.unpackbits(rows, axis=1).astype(np.float32)
+            n = odd.sum(axis=1)
+            differ += n[:, None] + n - 2 * (odd @ odd.T)
+        least = np.maximum(differ, np.abs(size[at][:, None] - size[at]))
+        may[np.ix_(at, at)] |= (OVER + UNDER) * least <= (OVER - UNDER) * (size[at][:, None] + size[at])
+    return may
+
+
+def forest(ids: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect whatever the matrix ``linked`` connects."""
     left, right, fresh = [], [], np.ones(len(ids), bool)
     for root in range(len(ids)):
         if fresh[root]:
@@ -203,38 +253,47 @@ def links(ids: np.ndarray, bodies: list[bytes]) -> tuple[np.ndarray, np.ndarray]
     return ids[left], ids[right]
 
 
-def compare(met: DataFrame, bodies: DataFrame) -> DataFrame:
-    """a, b: links between the sets that meet under one lead."""
-    tiles = F.ceil(F.col("members") / TILE).cast("int")
-    members = met.groupBy("lead").agg(F.count(F.lit(1)).alias("members"))
+def tiles(met: DataFrame) -> DataFrame:
+    """Add ``tiles``, the number of tiles of each lead's sets, and ``own``, the tile of each set."""
+    count = F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles")
     own = F.pmod(F.xxhash64("set_id"), F.col("tiles")).cast("int")
-    cells = (
-        met.join(members, "lead").withColumn("tiles", tiles).withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .select("lead", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id")
-        .join(bodies, "set_id")
-    )
+    return met.join(met.groupBy("lead").agg(count), "lead").withColumn("own", own)
+
+
+def compare(tiled: DataFrame, matrix: Callable[[np.ndarray, list[bytes]], np.ndarray]) -> DataFrame:
+    """a, b: links between the sets of each lead, as ``matrix`` finds them from sizes and values.
+
+    ``tiled`` has lead, tiles, own, set_id, size and value.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell, ids, held = None, [], []
+        cell, ids, sizes, held = None, [], [], []
+
+        def found() -> tuple[np.ndarray, np.ndarray]:
+            return forest(np.array(ids, np.int64), matrix(np.array(sizes, np.int64), held))
+
         for batch in batches:
             a, b = [], []
-            for lead, i, j, set_id, body in zip(*(batch.column(c).to_pylist() for c in ("lead", "i", "j", "set_id", "body"))):
-                if (lead, i, j) != cell:
+            for *here, set_id, size, value in zip(*(column.to_pylist() for column in batch.columns)):
+                if here != cell:
                     if len(ids) > 1:
-                        x, y = links(np.array(ids), held)
+                        x, y = found()
                         a.append(x)
                         b.append(y)
-                    cell, ids, held = (lead, i, j), [], []
+                    cell, ids, sizes, held = here, [], [], []
                 ids.append(set_id)
-                held.append(body)
+                sizes.append(size)
+                held.append(value)
             if a:
                 yield batch_of(a=np.concatenate(a), b=np.concatenate(b))
         if len(ids) > 1:
-            yield batch_of(**dict(zip("ab", links(np.array(ids), held))))
+            yield batch_of(**dict(zip("ab", found())))
 
+    cells = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
+        "lead", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id", "size", "value"
+    )
     dealt = cells.repartition("lead", "i", "j").sortWithinPartitions("lead", "i", "j")
-    return dealt.select("lead", "i", "j", "set_id", "body").mapInArrow(run, "a long, b long").distinct()
+    return dealt.mapInArrow(run, "a long, b long").distinct()
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -273,20 +332,28 @@ def near_copies(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     sets = store(shingle_sets(docs), new_run_dir(spark, "shingle-sets"))
     met = store(meetings(docs, frequent_shingles(docs)), new_run_dir(spark, "meetings"))
-    first = sets.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    filled = sets.filter("n_shingles > 0")
+    sketched = filled.join(met.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(
+        F.first("n_shingles").alias("size"), F.first("sketch").alias("value")
+    )
+    groups = components(compare(tiles(met).join(sketched, "set_id"), perhaps_similar))
+    first = filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    grouped = tiles(groups.select(F.col("node").alias("set_id"), F.col("component").alias("lead")))
+    needed = store(grouped.join(first, "set_id"), new_run_dir(spark, "compared"))
 
     def bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in W.parts(batch):
                 found = Sets(part.column("text"))
-                body = [packed(found.hashes[a:b]) for a, b in zip(found.start, found.end)]
-                yield batch_of(set_id=found.id, body=pa.array(body, pa.binary()))
-
-    needed = store(first.join(met.select("set_id").distinct(), "set_id").select("doc_id"), new_run_dir(spark, "compared"))
-    if needed.count() <= MOST_BROADCAST:  # else both sides are shuffled
-        needed = F.broadcast(needed)
-    compared = docs.select("doc_id", "text").join(needed, "doc_id").select("text").mapInArrow(bodies, "set_id long, body binary")
-    linked = components(compare(met, compared)).withColumnRenamed("node", "set_id")
+                # Another text under the same doc_id is not the one asked for.
+                asked = np.flatnonzero(found.id == part.column("set_id").to_numpy())
+                body = [packed(found.hashes[found.start[i] : found.end[i]]) for i in asked]
+                kept = part.select(["lead", "tiles", "own", "set_id"]).take(pa.array(asked))
+                yield batch_of(**dict(zip(kept.schema.names, kept.columns)), size=found.size[asked], value=pa.array(body, pa.binary()))
+
+    compared = docs.select("doc_id", "text").join(needed, "doc_id").drop("doc_id")
+    compared = compared.mapInArrow(bodies, "lead long, tiles int, own int, set_id long, size long, value binary")
+    linked = components(compare(compared, similar)).withColumnRenamed("node", "set_id")
     classed = first.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = classed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     by_set = classed.join(smallest, "component").select("set_id", "component_id")

@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -96,6 +97,27 @@ def test_near_copies_equal_all_pairs(spark):
     assert found == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_sketches_keep_every_similar_pair_and_few_others():
+    rng = random.Random(7)
+    texts = ["a", "a b c d e", "a b c d e f"]
+    for size in (8, 60, 67, 250, 1100):  # sizes on both sides of a power of two
+        base = [f"w{rng.randrange(10**6)}" for _ in range(size)]
+        for edits in range(12):
+            words = base[: size - rng.randrange(size // 6 + 1)]
+            for _ in range(edits * size // 200):
+                words[rng.randrange(len(words))] = f"x{rng.randrange(10**6)}"
+            texts.append(" ".join(words))
+    sets = jaccard.Sets(pa.array(texts))
+    bodies = [jaccard.packed(sets.hashes[a:b]) for a, b in zip(sets.start, sets.end)]
+    linked = jaccard.similar(sets.size, bodies)
+    kept = jaccard.perhaps_similar(sets.size, sets.sketches().to_pylist())
+    held = [shingles(t) for t in texts]
+    np.fill_diagonal(linked, True)
+    assert linked.tolist() == [[5 * len(a & b) >= 4 * len(a | b) for b in held] for a in held]
+    assert not (linked & ~kept).any()
+    assert kept.sum() < 1.3 * linked.sum()
+
+
 def test_quality_signals_and_boilerplate(spark):
     footer = "subscribe to our letter for more of this every single week of the year " * 5
     own = [" ".join(f"t{i}x{j}" for j in range(200)) for i in range(40)]
