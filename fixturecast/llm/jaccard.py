@@ -351,7 +351,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
                 kept = part.select(["lead", "tiles", "own", "set_id"]).take(pa.array(asked))
                 yield batch_of(**dict(zip(kept.schema.names, kept.columns)), size=found.size[asked], value=pa.array(body, pa.binary()))
 
-    compared = docs.select("doc_id", "text").join(needed, "doc_id").drop("doc_id")
+    # These ids grow with the corpus, so they are never broadcast.
+    compared = docs.select("doc_id", "text").join(needed.hint("merge"), "doc_id").drop("doc_id")
     compared = compared.mapInArrow(bodies, "lead long, tiles int, own int, set_id long, size long, value binary")
     linked = components(compare(compared, similar)).withColumnRenamed("node", "set_id")
     classed = first.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
