@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,53 +38,39 @@ def scoring_rate(attack: Column, opponent_defense: Column) -> Column:
 SCORE_FIELDS = ("score_any", "score_home", "score_draw", "score_away")
 
 
-def _goal_chances(rate: Column) -> Column:
-    """Poisson chances of 0 to GRID - 1 goals, each from the one before; a null or negative rate gives null."""
-    chances = [F.exp(-rate)]
-    for goals in range(1, GRID):
-        chances.append(F.exp(-rate) * F.pow(rate, F.lit(goals)) / F.lit(float(math.factorial(goals))))
-    return F.array(*chances)
-
-
-def _likeliest(cells: list[tuple[int, int]]) -> Column:
-    """The most probable of some scores; of equal ones the fewest home goals, then the fewest away goals."""
-    ranked = [
-        F.struct(F.round(F.col("__home")[h] * F.col("__away")[a], 12).alias("p"), F.lit(-h).alias("h"), F.lit(-a).alias("a"))
-        for h, a in cells
-    ]
-    return F.greatest(*ranked) if len(ranked) > 1 else ranked[0]
+def _peak(steps: Column, most: int) -> Column:
+    """``steps`` rounded up, within 0 and ``most``; a hair above a whole number is that number, so exact ties stay ties."""
+    return F.least(F.greatest(F.ceil(F.round(steps, 10)), F.lit(0)), F.lit(most)).cast("int")
 
 
 def with_modal_scores(df: DataFrame, rate_home: str, rate_away: str) -> DataFrame:
     """Add ``__scores``: the modal 'h-a' score overall and per outcome of two Poisson rate columns.
 
-    Each side's goals have one peak, at its rate. So the likeliest score of all joins the two
-    peaks, and the likeliest win is that score, if it is such a win, or else one by a single
-    goal. A dozen cells a side tell what the whole grid would. Chances are rounded to 12 places
-    so that exact ties stay ties.
+    Goals of rate r grow likelier up to ceil(r) - 1, so the likeliest score of all joins two such
+    peaks. It also is the likeliest win of its side, if it is a win; else that is a win by one
+    goal. With x the product of the rates, the score g+1 to g+1 is likelier than g to g while
+    (g + 1)^2 < x, and a win by one goal grows likelier while (g + 1)(g + 2) < x. Equal
+    chances go to fewer goals. Null rates give null scores.
     """
-    chances = df.withColumns({"__home": _goal_chances(F.col(rate_home)), "__away": _goal_chances(F.col(rate_away))})
-    peaks = {
-        side: F.greatest(*[F.struct(F.round(F.col(side)[g], 12).alias("p"), F.lit(-g).alias("g")) for g in range(GRID)])
-        for side in ("__home", "__away")
-    }
-    h, a = -peaks["__home"]["g"], -peaks["__away"]["g"]
-    draw = _likeliest([(g, g) for g in range(GRID)])
-    home, away = (_likeliest([(g + up, g + 1 - up) for g in range(GRID - 1)]) for up in (1, 0))
+    home, away = F.col(rate_home), F.col(rate_away)
+    found = df.withColumns({
+        "__h": _peak(home - 1, GRID - 1),
+        "__a": _peak(away - 1, GRID - 1),
+        "__draw": _peak(F.sqrt(home * away) - 1, GRID - 1),
+        "__lost": _peak((F.sqrt(home * away * 4 + 1) - 3) / 2, GRID - 2),
+    })
+    h, a, draw, lost = (F.col(c) for c in ("__h", "__a", "__draw", "__lost"))
 
     def label(x: Column, y: Column) -> Column:
-        return F.concat_ws("-", x.cast("string"), y.cast("string"))
+        return F.concat(x.cast("string"), F.lit("-"), y.cast("string"))
 
-    both = label(F.col("__h"), F.col("__a"))
-    near = {name: label(-F.col(name)["h"], -F.col(name)["a"]) for name in ("__draw", "__win", "__loss")}
-    found = chances.withColumns({"__h": h, "__a": a, "__draw": draw, "__win": home, "__loss": away})
     scores = F.struct(
-        both.alias("score_any"),
-        F.when(F.col("__h") > F.col("__a"), both).otherwise(near["__win"]).alias("score_home"),
-        near["__draw"].alias("score_draw"),
-        F.when(F.col("__h") < F.col("__a"), both).otherwise(near["__loss"]).alias("score_away"),
+        label(h, a).alias("score_any"),
+        F.when(h > a, label(h, a)).otherwise(label(lost + 1, lost)).alias("score_home"),
+        label(draw, draw).alias("score_draw"),
+        F.when(h < a, label(h, a)).otherwise(label(lost, lost + 1)).alias("score_away"),
     )
-    return found.withColumn("__scores", scores).drop("__home", "__away", "__h", "__a", "__draw", "__win", "__loss")
+    return found.withColumn("__scores", scores).drop("__h", "__a", "__draw", "__lost")
 
 
 def modal_scores() -> dict[str, Column]:

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fixturecast.session import cut_lineage
-from fixturecast.functions.probability import decisive_prob, modal_scores, scoring_rate, with_modal_scores
+from fixturecast.functions.probability import DEFAULT_STRENGTH, decisive_prob, modal_scores, scoring_rate, with_modal_scores
 
 BRACKET_SIZE = 32
 ROUND_NAMES = ["R32", "R16", "QF", "SF", "Final"]
@@ -36,54 +35,71 @@ def seeded_bracket(seeds: DataFrame, size: int = BRACKET_SIZE) -> DataFrame:
     )
 
 
+def win_chances(bracket: DataFrame, forecasts: DataFrame, size: int) -> DataFrame:
+    """One row per league: ``teams`` by bracket position (null where none) and ``chances``.
+
+    ``chances`` has the knockout win chance of position i against position j at i * size + j.
+    Both arrays are bounded by the bracket, so whole brackets are worked out in column expressions.
+    """
+    positions = F.explode(F.sequence(F.lit(0), F.lit(size - 1)))
+    slots = bracket.select("league_id").distinct().select("league_id", positions.alias("position"))
+    slots = slots.join(bracket.select("league_id", "position", "team"), ["league_id", "position"], "left")
+    theirs = slots.select("league_id", F.col("position").alias("other"), F.col("team").alias("away"))
+    met = slots.withColumnRenamed("team", "home").join(theirs, "league_id")
+    cells = F.sort_array(F.collect_list(F.struct((F.col("position") * size + F.col("other")).alias("at"), "home", "p_win")))
+    by_league = pair_win_probabilities(met, forecasts).groupBy("league_id").agg(cells.alias("cells"))
+    return by_league.select(
+        "league_id",
+        F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.col("cells")[i * size]["home"]).alias("teams"),
+        F.col("cells.p_win").alias("chances"),
+    )
+
+
 def favourite_bracket(bracket: DataFrame, forecasts: DataFrame, strengths: DataFrame, size: int = BRACKET_SIZE) -> DataFrame:
     """Advance the favourite (knockout win chance >= 0.5, home on a tie) through every round.
 
-    Each round pairs slots 2k and 2k + 1 with one aggregate over the previous
-    round, so the plan grows linearly with the number of rounds.
+    All rounds of a league are played on its array of win chances; the matches are scored once, at the end.
     """
-    sw = strengths.select("league_id", F.col("team").alias("__w"), F.col("attack").alias("__aw"), F.col("defense").alias("__dw"))
-    sl = strengths.select("league_id", F.col("team").alias("__l"), F.col("attack").alias("__al"), F.col("defense").alias("__dl"))
-    current = bracket.select("league_id", F.col("position").alias("slot"), "team")
+    played = win_chances(bracket, forecasts, size).withColumn("left", F.sequence(F.lit(0), F.lit(size - 1)))
     rounds = []
-    n_rounds = size.bit_length() - 1
-    for r in range(n_rounds):
+    for r in range(size.bit_length() - 1):
         name = ROUND_NAMES[r] if size == BRACKET_SIZE else f"round_{r + 1}"
-        matches = current.groupBy("league_id", F.floor(F.col("slot") / 2).cast("int").alias("match")).agg(
-            F.max(F.when(F.col("slot") % 2 == 0, F.col("team"))).alias("home"),
-            F.max(F.when(F.col("slot") % 2 == 1, F.col("team"))).alias("away"),
-        )
-        m = pair_win_probabilities(matches, forecasts).withColumnRenamed("p_win", "__p")
-        home_wins = F.col("__p") >= 0.5
-        m = m.withColumn("predicted_winner", F.when(home_wins, F.col("home")).otherwise(F.col("away")))
-        m = m.withColumn("__w", F.col("predicted_winner")).withColumn("__l", F.when(home_wins, F.col("away")).otherwise(F.col("home")))
-        m = m.join(sw, ["league_id", "__w"], "left").join(sl, ["league_id", "__l"], "left")
-        one = F.lit(1.0)
-        rate_w = scoring_rate(F.coalesce(F.col("__aw"), one), F.coalesce(F.col("__dl"), one))
-        rate_l = scoring_rate(F.coalesce(F.col("__al"), one), F.coalesce(F.col("__dw"), one))
-        m = with_modal_scores(m.withColumn("__rw", rate_w).withColumn("__rl", rate_l), "__rw", "__rl")
-        win_score = modal_scores()["score_home"]
-        goals = F.split(win_score, "-")
-        shown = F.when(home_wins, win_score).otherwise(F.concat(goals[1], F.lit("-"), goals[0]))
-        out = m.select(
-            "league_id",
-            F.lit(name).alias("round"),
-            (F.col("match") + 1).cast("int").alias("match_no"),
-            "home",
-            "away",
-            F.bround(F.col("__p"), 4).alias("p_home_win"),
-            F.bround(F.lit(1.0) - F.col("__p"), 4).alias("p_away_win"),
-            "predicted_winner",
-            shown.alias("score"),
-            F.col("match").alias("__slot"),
-        )
-        out = cut_lineage(out)
-        rounds.append(out.drop("__slot"))
-        current = out.select("league_id", F.col("__slot").alias("slot"), F.col("predicted_winner").alias("team"))
-    result = rounds[0]
-    for extra in rounds[1:]:
-        result = result.unionByName(extra)
-    return result
+
+        def match(k: Column) -> Column:
+            home, away = F.col("left")[k * 2], F.col("left")[k * 2 + 1]
+            return F.struct(
+                F.lit(name).alias("round"), (k + 1).cast("int").alias("match_no"), home.alias("i"), away.alias("j"),
+                F.col("chances")[home * size + away].alias("p"),
+            )
+
+        rounds.append(f"round_{r}")
+        played = played.withColumn(rounds[-1], F.transform(F.sequence(F.lit(0), F.lit((size >> r + 1) - 1)), match))
+        played = played.withColumn("left", F.transform(rounds[-1], lambda m: F.when(m["p"] >= 0.5, m["i"]).otherwise(m["j"])))
+    matches = played.select("league_id", "teams", F.explode(F.concat(*rounds)).alias("m")).select(
+        "league_id", "m.round", "m.match_no", F.col("teams")[F.col("m.i")].alias("home"), F.col("teams")[F.col("m.j")].alias("away"), "m.p"
+    )
+    home_wins = F.col("p") >= 0.5
+    matches = matches.filter("home IS NOT NULL OR away IS NOT NULL").withColumns({
+        "winner": F.when(home_wins, F.col("home")).otherwise(F.col("away")),
+        "loser": F.when(home_wins, F.col("away")).otherwise(F.col("home")),
+    })
+    for side in ("winner", "loser"):
+        known = strengths.select("league_id", F.col("team").alias(side), F.col("attack").alias(f"{side}_attack"), F.col("defense").alias(f"{side}_defense"))
+        matches = matches.join(known, ["league_id", side], "left")
+
+    def rate(attack: str, defense: str) -> Column:
+        return scoring_rate(F.coalesce(attack, F.lit(DEFAULT_STRENGTH)), F.coalesce(defense, F.lit(DEFAULT_STRENGTH)))
+
+    rated = matches.withColumns({"rate_w": rate("winner_attack", "loser_defense"), "rate_l": rate("loser_attack", "winner_defense")})
+    score = modal_scores()["score_home"]
+    goals = F.split(score, "-")
+    return with_modal_scores(rated, "rate_w", "rate_l").select(
+        "league_id", "round", "match_no", "home", "away",
+        F.bround("p", 4).alias("p_home_win"),
+        F.bround(F.lit(1.0) - F.col("p"), 4).alias("p_away_win"),
+        F.col("winner").alias("predicted_winner"),
+        F.when(home_wins, score).otherwise(F.concat(goals[1], F.lit("-"), goals[0])).alias("score"),
+    )
 
 
 def pair_win_probabilities(pairs: DataFrame, forecasts: DataFrame, a: str = "home", b: str = "away") -> DataFrame:
@@ -104,35 +120,18 @@ def bracket_reach(bracket: DataFrame, forecasts: DataFrame, size: int = BRACKET_
     """Exact probability that each team reaches each later round of a fixed bracket.
 
     reach(next) of position p = reach(p) x sum over positions q in the opposite
-    half of p's current block of reach(q) x P(p beats q). Round r is one
-    equi-join of the bracket with itself on (league_id, block of 2^r positions),
-    so a position meets only its 2^(r-1) possible opponents, then a sum per
-    position; the work per league is bounded by the bracket size.
+    half of p's current block of reach(q) x P(p beats q), worked out on the league's
+    array of win chances. An unfilled position is never reached and beats nobody.
     """
-    current = bracket.select("league_id", "position", "team", F.lit(1.0).alias("reach"))
-    n_rounds = size.bit_length() - 1
-    names = REACH_COLUMNS if size == BRACKET_SIZE else [f"reach_{r}" for r in range(1, n_rounds + 1)]
-    out = bracket.select("league_id", "position", "team", "seed")
-    for r in range(n_rounds):
-        mine = current.select(
-            "league_id",
-            F.col("position"),
-            F.col("team").alias("home"),
-            F.col("reach").alias("reach_self"),
-            F.shiftright(F.col("position"), r).bitwiseXOR(F.lit(1)).alias("__half"),
-        )
-        theirs = current.select(
-            "league_id",
-            F.col("team").alias("away"),
-            F.col("reach").alias("reach_opp"),
-            F.shiftright(F.col("position"), r).alias("__half"),
-        )
-        meet = mine.join(theirs, ["league_id", "__half"])
-        meet = pair_win_probabilities(meet, forecasts)
-        nxt = meet.groupBy("league_id", "position", "home").agg(
-            (F.first("reach_self") * F.sum(F.col("reach_opp") * F.col("p_win"))).alias("reach")
-        )
-        # Each round reads the previous one twice; saving it keeps the plan linear.
-        current = cut_lineage(nxt.select("league_id", "position", F.col("home").alias("team"), "reach"))
-        out = out.join(current.select("league_id", "position", F.col("reach").alias(names[r])), ["league_id", "position"], "left")
-    return out.select("league_id", "team", "seed", *[F.coalesce(F.col(n), F.lit(0.0)).alias(n) for n in names])
+    names = REACH_COLUMNS if size == BRACKET_SIZE else [f"reach_{r}" for r in range(1, size.bit_length())]
+    reached = win_chances(bracket, forecasts, size).withColumn("reach", F.transform("teams", lambda t: t.isNotNull().cast("double")))
+    for r, name in enumerate(names):
+
+        def goes_on(reach: Column, p: Column) -> Column:
+            first = F.shiftleft(F.shiftright(p, r).bitwiseXOR(F.lit(1)), r)
+            rivals = F.sequence(first, first + (1 << r) - 1)
+            return reach * F.aggregate(rivals, F.lit(0.0), lambda total, q: total + F.col("reach")[q] * F.col("chances")[p * size + q])
+
+        reached = reached.withColumn(name, F.transform("reach", goes_on)).withColumn("reach", F.col(name))
+    by_position = reached.select("league_id", F.posexplode(F.arrays_zip(*names)).alias("position", "reach"))
+    return bracket.join(by_position, ["league_id", "position"]).select("league_id", "team", "seed", *[f"reach.{n}" for n in names])

@@ -108,6 +108,43 @@ def test_modal_scoreline_examples(spark):
     assert [rows[1][k] for k in ["score_any", "score_home", "score_draw", "score_away"]] == ["2-0", "2-0", "1-1", "0-1"]
 
 
+def test_modal_scorelines_equal_the_whole_grid(spark):
+    """Rates that tie (whole numbers, products of whole numbers) and many others."""
+    rates = sorted({0.2 + 0.086 * i for i in range(51)} | {1.0, 1.25, 1.5, 1.6, 2.0, 2.4, 2.5, 3.0, 4.0, 4.5})
+    df = spark.createDataFrame([(h, a) for h in rates for a in rates], "h double, a double")
+    rows = with_modal_scores(df, "h", "a").select("h", "a", "__scores.*").collect()
+    assert len(rows) == len(rates) ** 2
+    for r in rows:
+        chance = {
+            (i, j): round(math.exp(-r["h"] - r["a"]) * r["h"] ** i * r["a"] ** j / math.factorial(i) / math.factorial(j), 12)
+            for i in range(9) for j in range(9)
+        }
+        for name, fits in (
+            ("any", lambda i, j: True), ("home", lambda i, j: i > j), ("draw", lambda i, j: i == j), ("away", lambda i, j: i < j),
+        ):
+            i, j = min((c for c in chance if fits(*c)), key=lambda c: (-chance[c], c))
+            assert r[f"score_{name}"] == f"{i}-{j}", (r, name)
+
+
+def test_favourites_of_four_teams(spark):
+    bracket = spark.createDataFrame(
+        [(1, 0, 1, "s1"), (1, 1, 4, "s4"), (1, 2, 2, "s2"), (1, 3, 3, "s3")], "league_id long, position int, seed int, team string"
+    )
+    # s4 beats s1; s2 and s3 have no forecast, so the first of them goes on; s2 then beats s4 from the second place.
+    forecasts = spark.createDataFrame(
+        [(1, "s1", "s4", 0.2, 0.0, 0.8), (1, "s4", "s1", 0.8, 0.0, 0.2), (1, "s4", "s2", 0.1, 0.0, 0.9), (1, "s2", "s4", 0.9, 0.0, 0.1)],
+        "league_id long, home string, away string, p_home double, p_draw double, p_away double",
+    )
+    strengths = spark.createDataFrame([(1, "s2", 2.5, 0.6), (1, "s4", 1.0, 2.5)], "league_id long, team string, attack double, defense double")
+    rows = brackets.favourite_bracket(bracket, forecasts, strengths, size=4).collect()
+    got = {(r["round"], r["match_no"]): tuple(r)[3:] for r in rows}
+    assert got == {
+        ("round_1", 1): ("s1", "s4", 0.2, 0.8, "s4", "0-1"),
+        ("round_1", 2): ("s2", "s3", 0.5, 0.5, "s2", "1-0"),
+        ("round_2", 1): ("s4", "s2", 0.1, 0.9, "s2", "0-2"),
+    }
+
+
 def test_bands_and_percent(spark):
     df = spark.createDataFrame([(0.39,), (0.40,), (0.60,), (0.61,), (0.4725,)], "p double")
     rows = df.select(band(F.col("p")).alias("b"), percent_label(F.col("p")).alias("s")).collect()
