@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fixturecast.functions.text import strip_ws, with_name_key
@@ -71,3 +71,33 @@ def team_name_variants(results: DataFrame, aliases: DataFrame) -> DataFrame:
     uses = cells.filter(F.col("raw_name").isNotNull()).groupBy("league_id", "raw_name").agg(F.count("*").alias("uses"))
     name_map = resolve_team_aliases(results, ["home_team", "away_team"], aliases)
     return uses.join(name_map, "raw_name").select("league_id", "team", "raw_name", "uses")
+
+
+def team_name_gaps(contests: DataFrame, latest: DataFrame, draw: DataFrame, forecasts: DataFrame, zones: DataFrame) -> DataFrame:
+    """Every team of a league with the tables that know it, and the spelling that its records should join.
+
+    Names are compared exactly, so a team with contests but without a profile or forecast shows up
+    as a gap. ``same_as`` names the team of the same league and match key with the most contests
+    (then the smallest name), null for that team itself and for names without a letter or digit.
+    The sources are stacked and folded in one aggregate, whose partial sums keep hot teams small.
+    """
+    sources = {
+        "contests": contests.select("league_id", F.explode(F.array_distinct(F.array("home_team", "away_team"))).alias("team")),
+        "in_profiles": latest.select("league_id", "team"),
+        "in_draw": draw.filter(~F.col("is_placeholder")).select("league_id", "team"),
+        "in_forecasts": forecasts.select("league_id", F.explode(F.array("home", "away")).alias("team")),
+    }
+    seen = reduce(DataFrame.unionAll, [df.withColumn("source", F.lit(name)) for name, df in sources.items()])
+    found = seen.filter("team IS NOT NULL").groupBy("league_id", "team").agg(
+        F.count_if(F.col("source") == "contests").alias("contests"),
+        *[F.bool_or(F.col("source") == name).alias(name) for name in list(sources)[1:]],
+    )
+    keys = with_name_key(found.select("team").distinct(), "team")
+    listed = zones.select("team", F.lit(True).alias("has_zone")).distinct()
+    known = found.join(keys, "team").join(listed, "team", "left")
+    main = F.first("team").over(Window.partitionBy("league_id", "name_key").orderBy(F.desc("contests"), "team"))
+    return known.withColumn("main", main).select(
+        "league_id", "team", "contests", "in_profiles", "in_draw", "in_forecasts",
+        F.coalesce("has_zone", F.lit(False)).alias("has_zone"),
+        F.when((F.col("name_key") != "") & (F.col("main") != F.col("team")), F.col("main")).alias("same_as"),
+    )

@@ -38,6 +38,12 @@ def team_name_variants(spark: SparkSession, root: str) -> DataFrame:
     return names.team_name_variants(p.tables.match_results, p.tables.team_aliases)
 
 
+def team_name_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Teams whose records don't join across results, profiles, draw, forecasts and zones."""
+    p = Pipeline(spark, root, store_contests=False)
+    return names.team_name_gaps(p.contests, p.latest_profiles, p.clean_draw, p.forecasts, p.tables.zone_members)
+
+
 def results_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.results_quality_report(Pipeline(spark, root).tables.match_results)
 

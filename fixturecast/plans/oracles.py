@@ -13,7 +13,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).resolve().parent.parent / "operators"
 
 # Derived views some statements read, each defined by the statement of its own job.
-VIEWS = {"contests": "clean_results", "latest": "latest_team_profiles"}
+VIEWS = {"contests": "clean_results", "latest": "latest_team_profiles", "draw": "clean_draw"}
 
 # The derived views each statement reads.
 READS = {
@@ -30,6 +30,7 @@ READS = {
     "attack_defense": ["contests"],
     "head_to_head": ["contests"],
     "finals_experience": ["contests"],
+    "team_name_gaps": ["contests", "latest", "draw"],
 }
 
 

@@ -12,7 +12,7 @@ from fixturecast.functions import importance as imp
 from fixturecast.functions.outcomes import parse_date, parse_score
 from fixturecast.functions.probability import band, decisive_prob, modal_scores, percent_label, with_modal_scores
 from fixturecast.functions.text import with_name_key
-from fixturecast.operators import brackets, draws, pairs, profiles, runs, standings
+from fixturecast.operators import brackets, draws, names, pairs, profiles, runs, standings
 from fixturecast.operators.cleaning import contest_appearances
 from fixturecast.operators.features import head_to_head, team_features
 
@@ -145,6 +145,27 @@ def test_favourites_of_four_teams(spark):
     }
 
 
+def test_team_name_gaps(spark):
+    pairs_played = [("Kesia", "Oran")] * 3 + [("KESIA", "Oran"), ("Oran", "Oran"), ("--", "?")]
+    contests = spark.createDataFrame([(1, h, a) for h, a in pairs_played] + [(2, "KESIA", "Oran")], "league_id long, home_team string, away_team string")
+    latest = spark.createDataFrame([(1, "Kesia"), (1, "K\u00e9sia")], "league_id long, team string")
+    draw = spark.createDataFrame([(1, "Oran", False), (1, "Winner A", True), (1, None, False)], "league_id long, team string, is_placeholder boolean")
+    forecasts = spark.createDataFrame([(1, "Oran", "Lumo"), (1, None, "Oran")], "league_id long, home string, away string")
+    zones = spark.createDataFrame([("Oran",), ("Oran",), (None,)], "team string")
+    rows = {(r[0], r[1]): tuple(r)[2:] for r in names.team_name_gaps(contests, latest, draw, forecasts, zones).collect()}
+    assert rows == {
+        (1, "Kesia"): (3, True, False, False, False, None),
+        (1, "KESIA"): (1, False, False, False, False, "Kesia"),
+        (1, "K\u00e9sia"): (0, True, False, False, False, "Kesia"),
+        (1, "Oran"): (5, False, True, True, True, None),
+        (1, "Lumo"): (0, False, False, True, False, None),
+        (1, "--"): (1, False, False, False, False, None),
+        (1, "?"): (1, False, False, False, False, None),
+        (2, "KESIA"): (1, False, False, False, False, None),
+        (2, "Oran"): (1, False, False, False, True, None),
+    }
+
+
 def test_bands_and_percent(spark):
     df = spark.createDataFrame([(0.39,), (0.40,), (0.60,), (0.61,), (0.4725,)], "p double")
     rows = df.select(band(F.col("p")).alias("b"), percent_label(F.col("p")).alias("s")).collect()
