@@ -249,3 +249,19 @@ def test_search_equals_all_products(spark):
         order = sorted((-int(ints[q] @ ints[i]), i) for i in range(700) if i != q)[:5]
         want |= {(q, rank + 1): (i, -s) for rank, (s, i) in enumerate(order)}
     assert found == want
+
+
+def test_search_deals_queries_and_candidates_over_tasks_and_never_broadcasts_them(spark):
+    values = np.random.default_rng(2).integers(-300, 300, size=(1500, 4))
+    values[::3] = values[0]  # ties
+    values[7] = 2**33  # too large for products in floating point
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)] + [(2000, [1, 2]), (2001, [3, 4]), (2002, [])], "id long, vector array<long>")
+    found = topk.search(vectors, vectors.filter("id % 2 = 0"), k=3, group_rows=100, share_rows=200)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    got = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in found.collect()}
+    want = {(2000, 1): (2001, 11)}
+    scores = values @ values.T
+    for q in range(0, 1500, 2):
+        order = [i for i in np.lexsort((np.arange(1500), -scores[q])) if i != q][:3]
+        want |= {(q, rank + 1): (i, scores[q, i]) for rank, i in enumerate(order)}
+    assert got == want
