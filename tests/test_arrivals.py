@@ -7,6 +7,7 @@ re-delivery and a result that arrives after later-dated ones.
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
 import pytest
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from fixturecast.operators import features, profiles, training
 from fixturecast.operators.cleaning import contest_appearances
 from fixturecast.operators.ratings import elo_ratings
-from fixturecast.session import new_run_dir
+from fixturecast.session import league_writer, new_run_dir
 from fixturecast.sources.schemas import MATCH_RESULTS
 from fixturecast.streaming import ingest
 from fixturecast.streaming.incremental import SnapshotKeeper
@@ -147,3 +148,15 @@ def test_corrected_results_reach_the_feature_stream(spark, aliases, tmp_path):
     attributes = profiles.team_attributes(profiles.teams_played(contests), *shared)
     want = training.contest_features(contests, attributes)
     assert sorted(map(str, sink.read().collect())) == sorted(map(str, want.collect()))
+
+
+def _files(path: str, pattern: str) -> list[str]:
+    return glob.glob(f"{path.removeprefix('file:')}/{pattern}", recursive=True)
+
+
+
+
+def test_a_league_folder_holds_one_file(spark):
+    path = new_run_dir(spark, "league-files-test")
+    league_writer(spark.range(1000).selectExpr("id", "id % 5 as league_id").repartition(6)).parquet(path)
+    assert len(_files(path, "league_id=*/*.parquet")) == 5
