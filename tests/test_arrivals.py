@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fixturecast.operators import features, profiles, training
 from fixturecast.operators.cleaning import contest_appearances
 from fixturecast.operators.ratings import elo_ratings
+from fixturecast.plans.pipeline import Pipeline
 from fixturecast.session import league_writer, new_run_dir
 from fixturecast.sources.schemas import MATCH_RESULTS
 from fixturecast.streaming import ingest
@@ -155,6 +156,11 @@ def _files(path: str, pattern: str) -> list[str]:
 
 
 
+def test_contests_kept_for_a_run_have_no_folder_per_league(spark, small):
+    p = Pipeline(spark, small)
+    assert p.contests.count() > 0
+    assert _files(p.run_dir, "contests/*.parquet") and not _files(p.run_dir, "contests/league_id=*")
+
 
 def test_a_league_folder_holds_one_file(spark):
     path = new_run_dir(spark, "league-files-test")
