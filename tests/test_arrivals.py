@@ -155,6 +155,13 @@ def _files(path: str, pattern: str) -> list[str]:
     return glob.glob(f"{path.removeprefix('file:')}/{pattern}", recursive=True)
 
 
+def test_a_merged_batch_has_no_folder_per_league(spark, aliases):
+    store = ContestStore(spark, new_run_dir(spark, "segment-test"))
+    store.merge(0, _raw(spark, BATCH0), aliases)
+    store.compact(1)
+    assert _files(store.path, "segments/**/*.parquet") and not _files(store.path, "**/league_id=*")
+    assert {r["league_id"] for r in store.read().collect()} == {1, 2}
+
 
 def test_contests_kept_for_a_run_have_no_folder_per_league(spark, small):
     p = Pipeline(spark, small)
