@@ -76,7 +76,7 @@ class FeatureSink:
         if self.committed(batch_id):
             return
         attempt = uuid.uuid4().hex[:12]
-        rows.write.partitionBy("league_id").parquet(f"{self.path}/emitted/batch_id={batch_id}/attempt={attempt}")
+        rows.write.parquet(f"{self.path}/emitted/batch_id={batch_id}/attempt={attempt}")
         self.spark.createDataFrame([(attempt,)], "attempt string").write.mode("overwrite").parquet(
             f"{self.path}/commits/batch_id={batch_id}"
         )
@@ -91,8 +91,7 @@ class FeatureSink:
         payload = [c for c in training.TRAINING_COLUMNS if c != "match_id"]
         picked = live.groupBy("match_id").agg(F.max_by(F.struct(*payload), F.col("batch_id")).alias("__row"))
         out = picked.select("match_id", *[F.col(f"__row.{c}").alias(c) for c in payload])
-        # league_id is a partition folder of the emitted rows and comes back with an inferred type.
-        return out.withColumn("league_id", F.col("league_id").cast("long")).select(*training.TRAINING_COLUMNS)
+        return out.select(*training.TRAINING_COLUMNS)
 
 
 def stream_features(
@@ -119,7 +118,7 @@ def stream_features(
         except AnalysisException:
             return
         # A corrected contest also changes the rows after its old place.
-        touched = segment.select(F.col("league_id").cast("long").alias("league_id"), "date").union(store.changed_since(batch_id - 1))
+        touched = segment.select("league_id", "date").union(store.changed_since(batch_id - 1))
         first = touched.groupBy("league_id").agg(F.min("date").alias("__from"))
         history = store.read().join(first.select("league_id"), "league_id", "left_semi")
         attrs = profiles.team_attributes(profiles.teams_played(history), latest_profiles, zone_members, zone_strengths)
