@@ -12,6 +12,7 @@ from collections import defaultdict
 import pytest
 
 from fixturecast.functions.importance import IMPORTANCE_RULES, OTHER_TIER
+from fixturecast.operators import features
 from fixturecast.plans import jobs
 from fixturecast.plans.pipeline import Pipeline
 
@@ -181,3 +182,10 @@ def test_elo_calibration_matches_replay(spark, small, replayed):
         assert r["contests"] == n
         assert r["mean_expectancy"] == pytest.approx(sx / n, abs=1e-9)
         assert r["mean_result"] == pytest.approx(ss / n, abs=1e-12)
+
+
+def test_team_and_pair_features_share_their_passes_over_the_history(spark):
+    columns = "match_id long, league_id long, date date, team string, opponent string, side_ord int, tournament string, goals_for int, goals_against int, points int, won boolean"
+    both = features.head_to_head(features.team_features(spark.createDataFrame([], columns)))
+    plan = both._jdf.queryExecution().optimizedPlan().toString()
+    assert sum(line.lstrip(" :+-").startswith("Window ") for line in plan.splitlines()) <= 6
