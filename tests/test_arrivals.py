@@ -151,6 +151,14 @@ def test_corrected_results_reach_the_feature_stream(spark, aliases, tmp_path):
     assert sorted(map(str, sink.read().collect())) == sorted(map(str, want.collect()))
 
 
+def test_a_batch_merges_the_stored_contests_once(spark, aliases, tmp_path, monkeypatch):
+    keeper, reads, segments = SnapshotKeeper(spark, str(tmp_path)), [], ContestStore.segments
+    monkeypatch.setattr(ContestStore, "segments", lambda store: reads.append(store) or segments(store))
+    for i, rows in enumerate([BATCH0, BATCH1, LATE]):
+        keeper.apply(i, _raw(spark, rows), aliases)
+        assert len(reads) == i + 1
+
+
 def _files(path: str, pattern: str) -> list[str]:
     return glob.glob(f"{path.removeprefix('file:')}/{pattern}", recursive=True)
 
