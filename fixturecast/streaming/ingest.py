@@ -44,6 +44,13 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def merge(store: ContestStore, batch: DataFrame, batch_id: int, aliases: DataFrame) -> None:
+    """Merge one micro-batch. Its files are read once, for the rows, the names and the quarantine."""
+    raw = readers.conform(batch, "match_results").persist()
+    store.merge(batch_id, raw, aliases)
+    raw.unpersist()
+
+
 def ingest_results(
     spark: SparkSession, source_dir: str, store_path: str, checkpoint: str, aliases: DataFrame, files_per_batch: int = 1
 ) -> ContestStore:
@@ -51,7 +58,7 @@ def ingest_results(
     store = ContestStore(spark, store_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch_id, readers.conform(batch, "match_results"), aliases)
+        merge(store, batch, batch_id, aliases)
 
     _run(raw_stream(spark, source_dir, files_per_batch), handle, checkpoint)
     return store
@@ -110,7 +117,7 @@ def stream_features(
     sink = FeatureSink(spark, f"{work}/features")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch_id, readers.conform(batch, "match_results"), aliases)
+        merge(store, batch, batch_id, aliases)
         try:
             segment = store.segments().filter(F.col("batch_id") == batch_id)
             if segment.limit(1).count() == 0:

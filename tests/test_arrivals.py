@@ -159,6 +159,14 @@ def test_a_batch_merges_the_stored_contests_once(spark, aliases, tmp_path, monke
         assert len(reads) == i + 1
 
 
+def test_a_streamed_file_is_read_once_for_a_merge(spark, aliases, tmp_path, monkeypatch):
+    kept, merge = [], ContestStore.merge
+    monkeypatch.setattr(ContestStore, "merge", lambda store, i, raw, names: kept.append(raw.is_cached) or merge(store, i, raw, names))
+    _raw(spark, BATCH0).coalesce(1).write.parquet(str(tmp_path / "source"))
+    store = ingest.ingest_results(spark, str(tmp_path / "source"), str(tmp_path / "store"), str(tmp_path / "progress"), aliases)
+    assert kept == [True] and store.read().count() == 3
+
+
 def _files(path: str, pattern: str) -> list[str]:
     return glob.glob(f"{path.removeprefix('file:')}/{pattern}", recursive=True)
 
