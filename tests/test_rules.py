@@ -25,6 +25,17 @@ def test_parse_date_rejects_impossible_and_blank(spark):
     assert got == [dt.date(2019, 2, 28), None, None, None, None, None, dt.date(2020, 1, 5)]
 
 
+def test_result_cells_are_read_by_casts(spark):
+    # Cells made up for the test: white space around and inside, impossible days, numbers of several forms.
+    cells = ["2020-01-02", " 2020-01-02\t", "2020-02-30", "2020-01-0 ", "2020-1-02", "\u30002 ", "2.7", "1e3", " inf", "2 3", "", None]
+    rows = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, c string")
+    read = rows.select("i", parse_date(F.col("c")).cast("string").alias("day"), parse_score(F.col("c")).alias("score"))
+    got = [(r["day"], r["score"]) for r in read.orderBy("i").collect()]
+    assert got == [("2020-01-02", None)] * 2 + [(None, None)] * 3 + [(None, 2), (None, 2), (None, 1000)] + [(None, None)] * 4
+    plan = read._jdf.queryExecution().optimizedPlan().toString()
+    assert "gettimestamp" not in plan and "try_to_date" not in plan
+
+
 def test_scores_have_no_type_suffix(spark):
     df = spark.createDataFrame([("2d",), ("3f",), ("0x1p3",), (" 2.7 ",), ("4",), (None,)], "s string")
     assert [r[0] for r in df.select(parse_score(F.col("s"))).collect()] == [None, None, None, 2, 4, None]
