@@ -75,6 +75,15 @@ def test_quantiles_of_a_column_that_is_half_one_value(spark):
         assert got["one", q] == 3.0
 
 
+def test_quantile_brackets_share_one_sketch(spark):
+    values = spark.range(101).selectExpr("'x' AS column_name", "double(id) AS value")
+    found = training.exact_quantiles(values, [0.0, 0.25, 0.5])
+    assert sorted((r["q"], r["value"]) for r in found.collect()) == [(0.0, 0.0), (0.25, 25.0), (0.5, 50.0)]
+    plan = training.exact_quantiles(values, [0.5])._jdf.queryExecution().analyzed().toString()
+    sketches = {part.split(" AS ")[1].split("#")[0] for part in plan.split("percentile_approx(")[1:]}
+    assert len(sketches) == 1
+
+
 def test_folds_hold_each_label_equally_often(spark):
     rows = spark.range(200).select(F.col("id").alias("match_id"), F.when(F.col("id") < 4, 1).otherwise(F.col("id") % 2 * 2).cast("int").alias("label"), F.date_add(F.lit("2020-01-01"), (F.col("id") % 9).cast("int")).alias("date"))
     counts = models.with_folds(rows, 3).groupBy("label").pivot("fold", [0, 1, 2]).count().collect()
