@@ -148,6 +148,10 @@ def test_favourite_bracket_and_groups_shape(spark, medium):
     assert set(counts.values()) == {31}
 
 
+def test_training_summary_reads_the_training_set_itself(spark, small):
+    assert {f.split("/")[-2] for f in jobs.training_summary(spark, small).inputFiles()} == {"training"}
+
+
 def test_training_profile_matches_numpy(spark, small):
     import numpy as np
 
