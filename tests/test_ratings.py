@@ -90,3 +90,26 @@ def test_folds_hold_each_label_equally_often(spark):
     assert sum(sum(r[1:]) for r in counts) == 200
     for r in counts:
         assert max(r[1:]) - min(r[1:]) <= 1
+
+
+def test_last_ratings_are_found_without_sorting_sides(spark, contests, replay):
+    elo = ratings.elo_ratings(contests)
+    found = ratings.year_end_ratings(elo)
+    got = {(r["league_id"], r["team"], r["year"]): (r["elo"], r["matches"]) for r in found.collect()}
+    want: dict[tuple, tuple] = {}
+    for match_id, league, date, home, away, *_ in sorted(ROWS, key=lambda r: (r[2], r[0])):
+        for side, team in (("home", home), ("away", away)):
+            key = (league, team, date.year)
+            counted = want.get(key, (0, 0))[1] + (side == "away" or home != away)
+            want[key] = (replay[match_id][f"{side}_elo_after"], counted)
+    assert got == want
+    for table in (found, ratings.final_ratings(elo)):
+        assert "SortAggregate" not in table._jdf.queryExecution().executedPlan().toString()
+
+
+def test_places_follow_dates_then_numbers_with_nulls_first(spark):
+    far = 2**63 - 1
+    sides = [(d, m, s) for d in (None, dt.date(1, 1, 1), dt.date(1969, 12, 31), dt.date(9999, 12, 31)) for m in (None, -far - 1, 0, far) for s in (0, 1)]
+    rows = spark.createDataFrame([(i, *side) for i, side in enumerate(sides)], "n int, date date, match_id long, side_ord int")
+    places = [r["place"] for r in rows.select("n", ratings.replay_place().alias("place")).orderBy("n").collect()]
+    assert None not in places and all(a < b for a, b in zip(places, places[1:]))
